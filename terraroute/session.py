@@ -52,3 +52,35 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/terraroute/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_package_on_workers(spark: SparkSession) -> None:
+    """Ship this package to the Python workers when they cannot import it.
+
+    Installed deployments skip this after one tiny probe job; otherwise the
+    package is zipped once per context and added with ``addPyFile``, which is
+    how Spark distributes driver-side code.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_terraroute_on_workers", False):
+        return
+    try:
+        found = sc.parallelize([0], 1).map(
+            lambda _: __import__("importlib.util").util.find_spec("terraroute") is not None).first()
+    except Exception:
+        found = False
+    if not found:
+        import os
+        import tempfile
+        import zipfile
+        pkg = os.path.dirname(os.path.abspath(__file__))
+        root = os.path.dirname(pkg)
+        zpath = os.path.join(tempfile.mkdtemp(prefix="terraroute-code-"), "terraroute.zip")
+        with zipfile.ZipFile(zpath, "w") as z:
+            for base, _, names in os.walk(pkg):
+                for n in names:
+                    if n.endswith((".py", ".sql")):
+                        full = os.path.join(base, n)
+                        z.write(full, os.path.relpath(full, root))
+        sc.addPyFile(zpath)
+    sc._terraroute_on_workers = True

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from terraroute import schemas
+from terraroute.session import ensure_package_on_workers
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -13,6 +14,7 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw Parquet table with its declared schema (no inference)."""
+    ensure_package_on_workers(spark)
     schema = schemas.TABLES.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(base_dir, name))
