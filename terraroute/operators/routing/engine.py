@@ -38,7 +38,7 @@ FORWARD, REVERSE = 0, 1
 TILE_KEYS = ["raster_id", "tr", "tc"]
 GROUP_KEYS = ["raster_id", "dir", "bucket", "tr", "tc"]
 
-DEFAULT_TILE = 64
+DEFAULT_TILE = 128
 DEFAULT_BUCKET = 32
 
 _TILE_SCHEMA = T.StructType([
@@ -240,44 +240,45 @@ def _relax_groups(tile: int, max_dist: float | None):
 
 
 def run_searches(tiles: DataFrame, searches: DataFrame, tile: int = DEFAULT_TILE,
-                 max_dist: float | None = None, max_rounds: int = 10_000) -> DataFrame:
+                 max_dist: float | None = None, max_rounds: int = 10_000,
+                 compact_every: int = 4) -> DataFrame:
     """Run every search to convergence; returns the state table
     (raster_id, dir, bucket, tr, tc, n, vals) with one row per reached group.
 
+    Each round's output is checkpointed; the state is a lazy union of those
+    outputs, compacted (latest row per group, checkpointed) every
+    ``compact_every`` rounds so lineage stays short.
+
     ``max_dist`` stops propagation beyond a cost budget: with positive costs a
     value above the budget can never lead back below it, so every distance
     within the budget is still exact.
     """
     spark = searches.sparkSession
     relax_fn = _relax_groups(tile, max_dist)
-    tile_rows = _shape_round(tiles.withColumn("kind", F.lit("T")))
     msgs = _checkpoint(_seed_rows(searches, tile))
     state = None
-    for _ in range(max_rounds):
+    for rnd in range(1, max_rounds + 1):
         if msgs.isEmpty():
             break
         active = msgs.select(*GROUP_KEYS).distinct()
-        parts = [msgs,
-                 _shape_round(active.join(tiles, TILE_KEYS).withColumn("kind", F.lit("T")))]
+        inp = msgs.unionByName(
+            _shape_round(active.join(tiles, TILE_KEYS).withColumn("kind", F.lit("T"))))
         if state is not None:
-            parts.append(state.join(active, GROUP_KEYS, "left_semi"))
-        inp = parts[0]
-        for extra in parts[1:]:
-            inp = inp.unionByName(extra)
+            inp = inp.unionByName(state.join(active, GROUP_KEYS, "left_semi"))
         out = _checkpoint(inp.groupBy(*GROUP_KEYS).applyInPandas(relax_fn, _ROUND_SCHEMA))
         fresh = out.where(F.col("kind") == "S")
         if state is None:
             state = fresh
         else:
             state = state.join(fresh.select(*GROUP_KEYS), GROUP_KEYS, "left_anti").unionByName(fresh)
-        state = _checkpoint(state)
+        if rnd % compact_every == 0:
+            state = _checkpoint(state)
         msgs = out.where(F.col("kind") == "M")
     else:
         raise RuntimeError(f"shortest-path search did not converge within {max_rounds} rounds")
-    del tile_rows
     if state is None:
         state = spark.createDataFrame([], _ROUND_SCHEMA)
-    return state.select(*GROUP_KEYS, "n", "vals")
+    return _checkpoint(state.select(*GROUP_KEYS, "n", "vals"))
 
 
 # ---------------------------------------------------------------------------

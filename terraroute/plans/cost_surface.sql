@@ -11,7 +11,7 @@ grid2 AS (
 ),
 z AS (
     SELECT g.raster_id, g.r, g.c,
-           CASE WHEN v.value IS NULL OR isnan(v.value) OR CAST(v.value AS DOUBLE) = g.nodata
+           CASE WHEN v.value IS NULL OR CAST(v.value AS VARCHAR) IN ('nan', '-nan') OR CAST(v.value AS DOUBLE) = g.nodata
                 THEN NULL ELSE CAST(v.value AS DOUBLE) END AS z
     FROM grid2 g LEFT JOIN cells v
       ON v.raster_id = g.raster_id AND v.r = g.r AND v.c = g.c
