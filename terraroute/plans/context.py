@@ -14,11 +14,23 @@ from terraroute.functions.text import DEFAULT_DEPOT
 from terraroute.sources.tables import read_table
 
 
+# Materialised cost surfaces and routing tiles, shared by the jobs of one
+# Spark application: (application id, data folder, tile size) -> value.
+_SHARED: dict[tuple, object] = {}
+
+
+def clear_shared_surfaces() -> None:
+    """Forget shared surfaces (for example after the elevation table changed)."""
+    _SHARED.clear()
+
+
 class Context:
     """Lazily loaded tables of a data folder, plus the cost surface built once.
 
     ``raster_id`` picks the raster R of single-raster jobs (default: the
-    smallest id); ``hub_id`` the hub depot H.
+    smallest id); ``hub_id`` the hub depot H. The cost surface and its routing
+    tiles are checkpointed when first built and shared with later jobs of the
+    same application on the same data folder.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, raster_id: str | None = None,
@@ -48,11 +60,20 @@ class Context:
     def hub(self) -> Place:
         return hub_place(self.table("depots"), self.hub_id)
 
+    def _key(self, what: str) -> tuple:
+        return (self.spark.sparkContext.applicationId, self.data_dir, self.tile, what)
+
     @cached_property
     def costs(self) -> DataFrame:
         """(raster_id, r, c, slope, cost), materialised once for reuse."""
-        return _checkpoint(terrain.build_costs(self.cells, self.meta))
+        key = self._key("costs")
+        if key not in _SHARED:
+            _SHARED[key] = _checkpoint(terrain.build_costs(self.cells, self.meta))
+        return _SHARED[key]
 
     @cached_property
     def surface(self) -> routing.Surface:
-        return routing.prepare_surface(self.costs, self.cells, self.meta, tile=self.tile)
+        key = self._key("surface")
+        if key not in _SHARED:
+            _SHARED[key] = routing.prepare_surface(self.costs, self.cells, self.meta, tile=self.tile)
+        return _SHARED[key]
