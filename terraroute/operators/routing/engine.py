@@ -38,7 +38,7 @@ FORWARD, REVERSE = 0, 1
 TILE_KEYS = ["raster_id", "tr", "tc"]
 GROUP_KEYS = ["raster_id", "dir", "bucket", "tr", "tc"]
 
-DEFAULT_TILE = 128
+DEFAULT_TILE = 256
 DEFAULT_BUCKET = 32
 
 _TILE_SCHEMA = T.StructType([
@@ -408,8 +408,29 @@ def _shape_walk(df: DataFrame) -> DataFrame:
 
 
 def _walk_groups(tile: int):
+    """Advance every cursor of a (raster, dir, bucket, tile) group along its
+    links until it ends (kind 'D') or leaves the tile (a new cursor 'C').
+
+    All cursors of the group step together: one NumPy step moves each live
+    cursor by one cell, so the Python loop runs once per step of the longest
+    walk inside the tile, not once per cell of every walk.
+    """
     t, p = tile, tile + 2
-    mv = K.MOVES
+    mv = np.array(K.MOVES, dtype=np.int64)
+    is_diag = (mv[:, 0] != 0) & (mv[:, 1] != 0)
+
+    def frame(parts, kind, raster, dirn, bucket):
+        cols = {k: np.concatenate([x[k] for x in parts]) for k in parts[0]}
+        size = len(cols["k"])
+        return pd.DataFrame({
+            "raster_id": np.full(size, raster, dtype=object), "dir": np.full(size, dirn),
+            "bucket": np.full(size, bucket), "tr": cols["tr"], "tc": cols["tc"],
+            "slot": cols["slot"], "wid": cols["wid"], "kind": np.full(size, kind, dtype=object),
+            "k": cols["k"],
+            "r": pd.array(cols["r"], dtype="Int64") if "r" in cols else pd.array([None] * size, dtype="Int64"),
+            "c": pd.array(cols["c"], dtype="Int64") if "c" in cols else pd.array([None] * size, dtype="Int64"),
+            "acc": cols["acc"] if "acc" in cols else np.full(size, np.nan),
+        })
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         kinds = pdf["kind"].to_numpy()
@@ -425,39 +446,52 @@ def _walk_groups(tile: int):
         raster, dirn, bucket = srow["raster_id"], int(srow["dir"]), int(srow["bucket"])
         tr, tc = int(srow["tr"]), int(srow["tc"])
         rev = dirn == REVERSE
-        slots = np.unique(cur["slot"].to_numpy(np.int64))
+        slot = cur["slot"].to_numpy(np.int64)
+        slots, pi = np.unique(slot, return_inverse=True)
         ptr = K.pointers(d[slots], w, rev)
-        index = {int(s): i for i, s in enumerate(slots)}
-        out = []
-        for _, cu in cur.iterrows():
-            slot, wid = int(cu["slot"]), cu["wid"]
-            pv = ptr[index[slot]]
-            lr, lc = int(cu["r"]) - tr * t, int(cu["c"]) - tc * t
-            k = int(cu["k"])
-            acc = float(cu["acc"]) if cu["acc"] == cu["acc"] and cu["acc"] is not None else 0.0
-            while True:
-                out.append((raster, dirn, bucket, tr, tc, slot, wid, "P", k,
-                            lr + tr * t, lc + tc * t, None))
-                k += 1
-                q = int(pv[lr, lc])
-                if q < 0:
-                    out.append((raster, dirn, bucket, tr, tc, slot, wid, "D", k, None, None, acc))
-                    break
-                dr, dc = mv[q]
-                nr, nc = lr + dr, lc + dc
-                if rev:
-                    acc = acc + (wd if dr and dc else w)[nr + 1, nc + 1]
-                if 0 <= nr < t and 0 <= nc < t:
-                    lr, lc = nr, nc
-                    continue
-                gr, gc = nr + tr * t, nc + tc * t
-                out.append((raster, dirn, bucket, gr // t, gc // t, slot, wid, "C", k, gr, gc, acc))
+        wid = cur["wid"].to_numpy(object)
+        lr = cur["r"].to_numpy(np.int64) - tr * t
+        lc = cur["c"].to_numpy(np.int64) - tc * t
+        k = cur["k"].to_numpy(np.int64).copy()
+        acc = np.nan_to_num(cur["acc"].to_numpy(np.float64, na_value=np.nan), nan=0.0)
+        live = np.arange(len(cur))
+        points, ends, moves = [], [], []
+        while live.size:
+            points.append(dict(tr=np.full(live.size, tr), tc=np.full(live.size, tc),
+                               slot=slot[live], wid=wid[live], k=k[live].copy(),
+                               r=lr[live] + tr * t, c=lc[live] + tc * t))
+            k[live] += 1
+            q = ptr[pi[live], lr[live], lc[live]].astype(np.int64)
+            done = q < 0
+            if done.any():
+                i = live[done]
+                ends.append(dict(tr=np.full(i.size, tr), tc=np.full(i.size, tc), slot=slot[i],
+                                 wid=wid[i], k=k[i].copy(), acc=acc[i].copy()))
+            live, q = live[~done], q[~done]
+            if not live.size:
                 break
-        res = pd.DataFrame(out, columns=_WALK_COLS[:12])
+            nr = lr[live] + mv[q, 0]
+            nc = lc[live] + mv[q, 1]
+            if rev:
+                acc[live] = acc[live] + np.where(is_diag[q], wd[nr + 1, nc + 1], w[nr + 1, nc + 1])
+            lr[live], lc[live] = nr, nc
+            out = (nr < 0) | (nr >= t) | (nc < 0) | (nc >= t)
+            if out.any():
+                i = live[out]
+                gr, gc = lr[i] + tr * t, lc[i] + tc * t
+                moves.append(dict(tr=gr // t, tc=gc // t, slot=slot[i], wid=wid[i],
+                                  k=k[i].copy(), r=gr, c=gc, acc=acc[i].copy()))
+            live = live[~out]
+        parts = [frame(points, "P", raster, dirn, bucket)]
+        if ends:
+            parts.append(frame(ends, "D", raster, dirn, bucket))
+        if moves:
+            parts.append(frame(moves, "C", raster, dirn, bucket))
+        res = pd.concat(parts, ignore_index=True)
         res["n"] = None
         res["vals"] = None
         res["tvals"] = None
-        return res
+        return res[_WALK_COLS]
 
     return fn
 

@@ -38,9 +38,8 @@ def tile_blob(w: np.ndarray, e: np.ndarray) -> bytes:
 def _sweep(d, w, wd, mask, reverse, downward):
     """One Gauss-Seidel pass over the rows of ``d`` (possibly a transposed view),
     relaxing each row from the row before it in the sweep direction."""
-    p = d.shape[1]
-    t = p - 2
-    rows = range(1, t + 1) if downward else range(t, 0, -1)
+    nr, nc = d.shape[1] - 2, d.shape[2] - 2
+    rows = range(1, nr + 1) if downward else range(nr, 0, -1)
     step = -1 if downward else 1
     changed = False
     for i in rows:
@@ -48,24 +47,42 @@ def _sweep(d, w, wd, mask, reverse, downward):
         if reverse:
             xo = prev + w[i + step, :]
             xd = prev + wd[i + step, :]
-            cand = np.minimum(np.minimum(xd[:, 0:t], xo[:, 1:t + 1]), xd[:, 2:t + 2])
+            cand = np.minimum(np.minimum(xd[:, 0:nc], xo[:, 1:nc + 1]), xd[:, 2:nc + 2])
         else:
-            cand = np.minimum(np.minimum(prev[:, 0:t] + wd[i, 1:t + 1],
-                                         prev[:, 1:t + 1] + w[i, 1:t + 1]),
-                              prev[:, 2:t + 2] + wd[i, 1:t + 1])
-        row = d[:, i, 1:t + 1]
+            cand = np.minimum(np.minimum(prev[:, 0:nc] + wd[i, 1:nc + 1],
+                                         prev[:, 1:nc + 1] + w[i, 1:nc + 1]),
+                              prev[:, 2:nc + 2] + wd[i, 1:nc + 1])
+        row = d[:, i, 1:nc + 1]
         upd = cand < row
         if mask is not None:
-            upd &= mask[i, 1:t + 1]
+            upd &= mask[i, 1:nc + 1]
         if upd.any():
             row[upd] = cand[upd]
             changed = True
     return changed
 
 
+def _window(e: np.ndarray):
+    """Slices of the smallest block holding every in-raster interior cell of
+    a padded tile, with its one-cell ring; None when there is no such cell.
+    Cells outside the raster cannot be entered, so relaxing only this block
+    gives the same fixpoint as relaxing the whole tile."""
+    inner = e[1:-1, 1:-1]
+    rows = np.nonzero(inner.any(axis=1))[0]
+    cols = np.nonzero(inner.any(axis=0))[0]
+    if rows.size == 0:
+        return None
+    return slice(rows[0], rows[-1] + 3), slice(cols[0], cols[-1] + 3)
+
+
 def relax(d: np.ndarray, w: np.ndarray, e: np.ndarray, reverse: bool,
           max_passes: int = 100_000) -> int:
     """Relax the interior of ``d`` in place to a local fixpoint; returns passes."""
+    win = _window(e)
+    if win is None:
+        return 0
+    rs, cs = win
+    d, w, e = d[:, rs, cs], w[rs, cs], e[rs, cs]
     wd = w * DIAGONAL
     mask = e if reverse else None
     dt, wt, wdt = d.transpose(0, 2, 1), w.T, wd.T
