@@ -3,9 +3,10 @@
 Cell tables are long-form: one row per (raster_id, r, c). The 3x3 stencil is
 computed without a self-join: every present cell sends its value to the (at
 most nine) cells whose clamped stencil reads it, and a grouped sum adds them.
-Because the input is range-partitioned on (raster_id, r), most of a cell's
-targets sit in its own partition and the partial aggregate collapses them
-before the shuffle.
+Because the input is hash-partitioned on (raster_id, band of ROW_BAND rows),
+most of a cell's targets sit in its own partition and the partial aggregate
+collapses them before the shuffle; a large raster still spreads over many
+bands, and no sampling pass is needed as with a range partitioning.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ from terraroute.functions.sizing import broadcast_if_bounded
 
 KEY = ["raster_id", "r", "c"]
 
+# Rows per band when cells are grouped for the stencil; only the first and
+# last row of a band send values to another band.
+ROW_BAND = 32
+
 
 def default_blocked(cost: Column) -> Column:
     """Cells with a cost of 100 or more cannot be entered."""
@@ -91,7 +96,7 @@ def terrain_slope(cells: DataFrame, meta: DataFrame) -> DataFrame:
     z = (mask_nodata(cells, meta).join(m, "raster_id")
          .where((F.col("r") >= 0) & (F.col("r") < F.col("height"))
                 & (F.col("c") >= 0) & (F.col("c") < F.col("width")))
-         .repartitionByRange("raster_id", "r"))
+         .repartition("raster_id", F.floor(F.col("r") / ROW_BAND)))
     emitted = (z.select("raster_id", "value",
                         _axis_pairs(F.col("r"), F.col("height"), "rp"),
                         F.col("r"), F.col("c"),

@@ -60,10 +60,13 @@ def cost_surface(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_cost_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the cost surface of every raster and save it partitioned by raster."""
+    """Build the cost surface of every raster and save it partitioned by raster.
+
+    The surface is the session's shared, checkpointed one, so the save reads
+    it instead of recomputing the slopes, and later routing jobs reuse it."""
     c = Context(spark, data_dir)
     store = scratch_path(spark, "costs")
-    return jobs.save_cost_surface(TR.build_costs(c.cells, c.meta), store)
+    return jobs.save_cost_surface(c.costs, store)
 
 
 def passable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
