@@ -118,7 +118,7 @@ def price_saved_paths(docs: DataFrame, costs: DataFrame, meta: DataFrame) -> Dat
                     F.col("dx").alias("_dx"), F.col("y0").alias("_y0"), F.col("dy").alias("_dy"))
     d = docs.select("doc_path", "path", _t(1).alias("_x0"), _t(2).alias("_dx"),
                     _t(4).alias("_y0"), _t(6).alias("_dy"))
-    d = d.join(F.broadcast(m), ["_x0", "_dx", "_y0", "_dy"], "left")
+    d = d.join(m, ["_x0", "_dx", "_y0", "_dy"], "left")
     ok = (F.col("raster_id").isNotNull() & (F.size("path") > 0) & _adjacent_steps_ok(F.col("path"))
           & F.forall("path", lambda cell: F.coalesce(
               (F.size(cell) == 2) & (F.try_element_at(cell, F.lit(1)) >= 0)

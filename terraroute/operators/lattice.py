@@ -68,7 +68,7 @@ def georeference(samples: DataFrame, res: float = 0.001) -> DataFrame:
     """
     size = samples.groupBy("region").agg(
         (F.max("i") + 1).alias("h"), F.min("lon").alias("x0"), F.max("lat").alias("y0"))
-    j = samples.join(F.broadcast(size), "region")
+    j = samples.join(size, "region")
     return j.select("region", (F.col("h") - 1 - F.col("i")).cast("int").alias("r"),
                     F.col("j").cast("int").alias("c"), F.col("elevation").alias("value"),
                     "x0", "y0", F.lit(res).alias("dx"), F.lit(-res).alias("dy"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from terraroute.functions.geo import cell_col, cell_row, in_raster
 from terraroute.functions.ranking import global_positions
+from terraroute.operators import terrain as T
 from terraroute.functions.text import DEFAULT_DEPOT, depot_or_default, norm_status
 from terraroute.schemas import ORDER_COLUMNS
 
@@ -117,23 +118,18 @@ def _usable(x: Column) -> Column:
 
 
 def rasters_containing(points: DataFrame, meta: DataFrame, lat: str, lon: str,
-                       out: str) -> DataFrame:
+                       out: str, key: str = "order_id") -> DataFrame:
     """Add ``out`` = number of rasters whose grid contains (lat, lon).
 
-    The meta table has one small row per raster and is broadcast; each point is
-    tested against every raster row, which is the intended cost while the
-    raster count stays small.
+    ``key`` must identify a row of ``points``: the per-point counts are
+    computed apart (an equi-join on coarse squares, see
+    ``terrain.locate_points``) and joined back on it. A generated row id would
+    not do, since the two sides may number the rows differently.
     """
-    m = meta.select(F.col("raster_id").alias("_rid"), F.col("height").alias("_h"),
-                    F.col("width").alias("_w"), F.col("x0").alias("_x0"),
-                    F.col("dx").alias("_dx"), F.col("y0").alias("_y0"), F.col("dy").alias("_dy"))
-    r = cell_row(F.col(lat), F.col("_y0"), F.col("_dy"))
-    c = cell_col(F.col(lon), F.col("_x0"), F.col("_dx"))
-    keyed = points.withColumn("_pt", F.monotonically_increasing_id())
-    hits = (keyed.select("_pt", lat, lon).join(F.broadcast(m), in_raster(r, c, F.col("_h"), F.col("_w")))
-            .groupBy("_pt").agg(F.count(F.lit(1)).alias(out)))
-    return (keyed.join(hits, "_pt", "left")
-            .withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("long")).drop("_pt"))
+    hits = (T.locate_points(points.select(key, lat, lon), lat, lon, meta)
+            .groupBy(key).agg(F.count(F.lit(1)).alias(out)))
+    return (points.join(hits, key, "left")
+            .withColumn(out, F.coalesce(F.col(out), F.lit(0)).cast("long")))
 
 
 def validate_orders(orders: DataFrame, meta: DataFrame, depots: DataFrame) -> DataFrame:

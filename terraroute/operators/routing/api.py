@@ -54,7 +54,7 @@ def classify(requests: DataFrame, surface: Surface) -> DataFrame:
     m = surface.meta.select("raster_id", "height", "width")
     goals = surface.passable.select("raster_id", F.col("r").alias("goal_r"),
                                     F.col("c").alias("goal_c"), F.lit(True).alias("goal_ok"))
-    q = requests.join(F.broadcast(m), "raster_id", "left")
+    q = requests.join(m, "raster_id", "left")
     inside = (in_raster(F.col("start_r"), F.col("start_c"), F.col("height"), F.col("width"))
               & in_raster(F.col("goal_r"), F.col("goal_c"), F.col("height"), F.col("width")))
     q = q.withColumn("inside", inside).drop("height", "width")

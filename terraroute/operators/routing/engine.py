@@ -115,7 +115,7 @@ def build_tiles(grid: DataFrame, meta: DataFrame, tile: int = DEFAULT_TILE) -> D
                         lambda k: (k >= 0) & (k < ntiles)
                         & (pos >= k * t - 1) & (pos <= k * t + t))
 
-    g = grid.join(F.broadcast(m), "raster_id")
+    g = grid.join(m, "raster_id")
     g = (g.select("raster_id", "r", "c", "w", "ntr", "ntc",
                   F.explode(owners(F.col("r"), F.col("ntr"))).alias("tr"))
          .select("raster_id", "r", "c", "w", "ntr", "ntc", "tr",

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from terraroute.functions.geo import cell_col, cell_row, in_raster
 from terraroute.functions.sizing import broadcast_if_bounded
 
 KEY = ["raster_id", "r", "c"]
@@ -55,6 +56,52 @@ def mask_nodata(cells: DataFrame, meta: DataFrame) -> DataFrame:
             .select("raster_id", "r", "c", masked.alias("value")))
 
 
+# Side, in degrees, of the coarse lat/lon squares that pair points with the
+# rasters that may contain them.
+COARSE_DEG = 1.0
+
+
+def _square(x: Column) -> Column:
+    return F.when(x.isNotNull() & ~F.isnan(x), F.floor(x / COARSE_DEG).cast("long"))
+
+
+def raster_footprints(meta: DataFrame) -> DataFrame:
+    """Each raster's georeference once per coarse square its extent touches.
+
+    The extent is widened by one cell on every side, so a point that the floor
+    rule places inside the raster always falls in one of its squares. The row
+    count depends on the rasters' areas only, never on the points.
+    """
+    south = F.least(F.col("y0"), F.col("y0") + F.col("height") * F.col("dy")) - F.abs("dy")
+    north = F.greatest(F.col("y0"), F.col("y0") + F.col("height") * F.col("dy")) + F.abs("dy")
+    west = F.least(F.col("x0"), F.col("x0") + F.col("width") * F.col("dx")) - F.abs("dx")
+    east = F.greatest(F.col("x0"), F.col("x0") + F.col("width") * F.col("dx")) + F.abs("dx")
+    m = meta.select("raster_id", "height", "width", "x0", "dx", "y0", "dy",
+                    F.explode(F.sequence(_square(south), _square(north))).alias("_sy"),
+                    west.alias("_west"), east.alias("_east"))
+    return m.select("raster_id", "height", "width", "x0", "dx", "y0", "dy", "_sy",
+                    F.explode(F.sequence(_square(F.col("_west")), _square(F.col("_east")))).alias("_sx"))
+
+
+def locate_points(points: DataFrame, lat: str, lon: str, meta: DataFrame) -> DataFrame:
+    """Pair each point with every raster containing it, adding raster_id, r, c.
+
+    An equi-join on the coarse square replaces a point-against-every-raster
+    test: Spark broadcasts the footprints when they are small by its own size
+    check and otherwise shuffles both sides on the square, where adaptive
+    execution splits a crowded square. The exact floor rule then decides.
+    Points in no raster are dropped; null and NaN coordinates match nothing.
+    """
+    fp = raster_footprints(meta)
+    keyed = points.withColumn("_sy", _square(F.col(lat))).withColumn("_sx", _square(F.col(lon)))
+    j = keyed.join(fp, ["_sy", "_sx"])
+    r = cell_row(F.col(lat), F.col("y0"), F.col("dy"))
+    c = cell_col(F.col(lon), F.col("x0"), F.col("dx"))
+    j = j.withColumn("r", r).withColumn("c", c)
+    return (j.where(in_raster(F.col("r"), F.col("c"), F.col("height"), F.col("width")))
+            .drop("_sy", "_sx", "height", "width", "x0", "dx", "y0", "dy"))
+
+
 def raster_grid(meta: DataFrame) -> DataFrame:
     """Every (raster_id, r, c) inside each raster.
 

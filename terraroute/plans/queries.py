@@ -163,13 +163,8 @@ def dropoff_demand_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order drop-offs per raster cell, over every raster containing them."""
     c = Context(spark, data_dir)
     o = _orders(spark, data_dir).select("status", "dropoff_lat", "dropoff_lon")
-    m = c.meta.select("raster_id", "height", "width", "x0", "dx", "y0", "dy")
-    from terraroute.functions.geo import cell_col, cell_row, in_raster
-    r = cell_row(F.col("dropoff_lat"), F.col("y0"), F.col("dy"))
-    cc = cell_col(F.col("dropoff_lon"), F.col("x0"), F.col("dx"))
-    j = o.join(F.broadcast(m), in_raster(r, cc, F.col("height"), F.col("width")))
-    return (j.select("raster_id", r.alias("r"), cc.alias("c"), "status")
-            .groupBy("raster_id", "r", "c")
+    j = TR.locate_points(o, "dropoff_lat", "dropoff_lon", c.meta)
+    return (j.groupBy("raster_id", "r", "c")
             .agg(F.count(F.lit(1)).alias("orders"),
                  F.count(F.when(F.col("status") == "pending", 1)).alias("pending")))
 

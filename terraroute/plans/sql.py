@@ -334,3 +334,37 @@ SELECT doc_path,
             WHEN revisit THEN 'revisit' END AS reason
 FROM d WHERE empty OR no_transform OR bad_cell OR not_adjacent OR revisit
 """
+
+VALIDATE_ORDERS = """
+WITH o AS (
+    SELECT *,
+           pickup_lat IS NULL OR pickup_lon IS NULL OR dropoff_lat IS NULL OR dropoff_lon IS NULL
+           OR CAST(pickup_lat AS VARCHAR) IN ('nan', '-nan') OR CAST(pickup_lon AS VARCHAR) IN ('nan', '-nan')
+           OR CAST(dropoff_lat AS VARCHAR) IN ('nan', '-nan') OR CAST(dropoff_lon AS VARCHAR) IN ('nan', '-nan')
+           AS missing
+    FROM delivery_orders
+),
+placed AS (
+    SELECT o.order_id,
+           EXISTS (SELECT 1 FROM terrain_meta m
+                   WHERE floor((o.pickup_lat - m.y0) / m.dy) >= 0 AND floor((o.pickup_lat - m.y0) / m.dy) < m.height
+                     AND floor((o.pickup_lon - m.x0) / m.dx) >= 0 AND floor((o.pickup_lon - m.x0) / m.dx) < m.width)
+               AS pickup_on,
+           EXISTS (SELECT 1 FROM terrain_meta m
+                   WHERE floor((o.dropoff_lat - m.y0) / m.dy) >= 0 AND floor((o.dropoff_lat - m.y0) / m.dy) < m.height
+                     AND floor((o.dropoff_lon - m.x0) / m.dx) >= 0 AND floor((o.dropoff_lon - m.x0) / m.dx) < m.width)
+               AS dropoff_on
+    FROM o WHERE NOT o.missing
+),
+checked AS (
+    SELECT o.order_id,
+           CASE WHEN o.status IS NULL OR o.status NOT IN ('pending', 'delivered') THEN 'bad_status'
+                WHEN o.missing THEN 'missing_coordinate'
+                WHEN NOT (p.pickup_on AND p.dropoff_on) THEN 'off_raster'
+                WHEN o.depot_id IS NOT NULL AND o.depot_id NOT IN (SELECT depot_id FROM depots)
+                    THEN 'unknown_depot'
+           END AS reason
+    FROM o LEFT JOIN placed p USING (order_id)
+)
+SELECT order_id, reason FROM checked WHERE reason IS NOT NULL
+"""
