@@ -13,9 +13,39 @@ import os
 
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
-with open(os.path.join(_HERE, "cost_surface.sql")) as _f:
-    # Movement cost per cell: Sobel slope scaled to 1..10 per raster.
-    COST_SURFACE_FULL = _f.read()
+with open(os.path.join(_HERE, "terrain_slope.sql")) as _f:
+    # Sobel gradients and slope per raster cell.
+    TERRAIN_SLOPE = _f.read()
+
+# Movement cost per cell: the slope scaled to 1..10 against each raster's
+# steepest cell (1 everywhere on a flat raster).
+COST_SURFACE_FULL = f"""
+WITH slope AS ({TERRAIN_SLOPE}),
+peak AS (SELECT raster_id, max(slope) AS mx FROM slope GROUP BY raster_id)
+SELECT s.raster_id, s.r, s.c, s.slope,
+       CASE WHEN p.mx > 0 THEN 1 + 9 * s.slope / p.mx ELSE 1e0 END AS cost
+FROM slope s JOIN peak p USING (raster_id)
+"""
+
+BUILD_COST_SURFACE = f"SELECT raster_id, r, c, slope, cost FROM ({COST_SURFACE_FULL})"
+
+PASSABLE_CELLS = f"""
+SELECT s.raster_id, s.r, s.c, s.cost FROM ({COST_SURFACE_FULL}) s
+WHERE s.cost IS NOT NULL AND NOT s.cost >= 100
+  AND EXISTS (SELECT 1 FROM terrain_cells t
+              WHERE t.raster_id = s.raster_id AND t.r = s.r AND t.c = s.c)
+"""
+
+GRID_EDGES = f"""
+WITH p AS ({PASSABLE_CELLS}),
+mv AS (SELECT * FROM (VALUES (-1, -1), (-1, 0), (-1, 1), (0, -1), (0, 1), (1, -1), (1, 0), (1, 1))
+       v(dr, dc))
+SELECT p.raster_id, CAST(p.r - mv.dr AS INTEGER) AS src_r, CAST(p.c - mv.dc AS INTEGER) AS src_c,
+       p.r AS dst_r, p.c AS dst_c,
+       CASE WHEN mv.dr <> 0 AND mv.dc <> 0 THEN p.cost * 1.414e0 ELSE p.cost END AS weight
+FROM p JOIN terrain_meta m USING (raster_id), mv
+WHERE p.r - mv.dr >= 0 AND p.r - mv.dr < m.height AND p.c - mv.dc >= 0 AND p.c - mv.dc < m.width
+"""
 
 COST_SURFACE = f"SELECT raster_id, r, c, cost FROM ({COST_SURFACE_FULL})"
 
@@ -368,3 +398,86 @@ checked AS (
 )
 SELECT order_id, reason FROM checked WHERE reason IS NOT NULL
 """
+
+POINT_BOUNDS = f"""
+WITH g AS ({CELL_TO_GEO}),
+b AS (
+    SELECT doc_path, min(lat) AS a, max(lat) AS b, min(lon) AS x, max(lon) AS y
+    FROM g WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY doc_path
+)
+SELECT doc_path, a - 0.2e0 * (b - a) AS min_lat, b + 0.2e0 * (b - a) AS max_lat,
+       x - 0.2e0 * (y - x) AS min_lon, y + 0.2e0 * (y - x) AS max_lon
+FROM b
+"""
+
+LEG_METRICS_METRES = f"""
+WITH d AS ({DEDUPE_LEG_LOG}), f AS ({LOAD_FLEET}),
+j AS (
+    SELECT d.flight_id, d.drone_id, d.start_lat, d.start_lon, d.end_lat, d.end_lon,
+           CASE WHEN f.speed_mps <> 0 THEN f.speed_mps END AS speed
+    FROM d LEFT JOIN f USING (drone_id)
+),
+m AS (
+    SELECT *, 2 * 6371008.8e0 * asin(sqrt(least(
+               pow(sin(radians(end_lat - start_lat) / 2), 2)
+               + cos(radians(start_lat)) * cos(radians(end_lat))
+                 * pow(sin(radians(end_lon - start_lon) / 2), 2), 1e0))) AS metres
+    FROM j
+)
+SELECT flight_id, drone_id, metres, speed AS speed_mps, metres / speed AS seconds FROM m
+"""
+
+GEOREFERENCE = f"""
+WITH s AS ({SAMPLE_LATTICE}),
+m AS (SELECT * FROM terrain_meta ORDER BY raster_id LIMIT 1),
+c AS (
+    SELECT s.region, s.i, s.j, s.lat, s.lon, m.raster_id, m.height, m.width,
+           CAST(floor((s.lat - m.y0) / m.dy) AS BIGINT) AS r,
+           CAST(floor((s.lon - m.x0) / m.dx) AS BIGINT) AS c
+    FROM s, m
+),
+v AS (SELECT DISTINCT raster_id, r, c, value FROM terrain_cells),
+e AS (
+    SELECT c.region, c.i, c.j, c.lat, c.lon,
+           CASE WHEN c.r >= 0 AND c.r < c.height AND c.c >= 0 AND c.c < c.width
+                     AND v.value IS NOT NULL AND NOT CAST(v.value AS VARCHAR) IN ('nan', '-nan')
+                THEN CAST(v.value AS DOUBLE) ELSE -9999e0 END AS elevation
+    FROM c LEFT JOIN v ON v.raster_id = c.raster_id AND v.r = c.r AND v.c = c.c
+),
+g AS (SELECT region, max(i) + 1 AS h, min(lon) AS x0, max(lat) AS y0 FROM e GROUP BY region)
+SELECT e.region, CAST(g.h - 1 - e.i AS INTEGER) AS r, CAST(e.j AS INTEGER) AS c,
+       e.elevation AS value, g.x0, g.y0, 0.001e0 AS dx, -0.001e0 AS dy
+FROM e JOIN g USING (region)
+"""
+
+ROUTE_COST_LOWER_BOUND = f"""
+WITH m AS (SELECT * FROM terrain_meta ORDER BY raster_id LIMIT 1),
+h AS (SELECT lat, lon FROM depots WHERE depot_id = 'depot-001'),
+o AS (SELECT * FROM delivery_orders WHERE status = 'pending'),
+legs AS (
+    SELECT o.order_id || '-leg1' AS route_id, h.lat AS slat, h.lon AS slon,
+           o.pickup_lat AS glat, o.pickup_lon AS glon FROM o, h
+    UNION ALL
+    SELECT order_id || '-leg2', pickup_lat, pickup_lon, dropoff_lat, dropoff_lon FROM o
+    UNION ALL
+    SELECT o.order_id || '-leg3', o.dropoff_lat, o.dropoff_lon, h.lat, h.lon FROM o, h
+),
+cells AS (
+    SELECT route_id,
+           CASE WHEN slat IS NULL OR isnan(slat) THEN NULL ELSE CAST(floor((slat - m.y0) / m.dy) AS BIGINT) END AS sr,
+           CASE WHEN slon IS NULL OR isnan(slon) THEN NULL ELSE CAST(floor((slon - m.x0) / m.dx) AS BIGINT) END AS sc,
+           CASE WHEN glat IS NULL OR isnan(glat) THEN NULL ELSE CAST(floor((glat - m.y0) / m.dy) AS BIGINT) END AS gr,
+           CASE WHEN glon IS NULL OR isnan(glon) THEN NULL ELSE CAST(floor((glon - m.x0) / m.dx) AS BIGINT) END AS gc,
+           m.height, m.width
+    FROM legs, m
+),
+least_cost AS (
+    SELECT min(cost) AS mc FROM ({COST_SURFACE_FULL})
+    WHERE raster_id = (SELECT raster_id FROM m)
+)
+SELECT route_id,
+       mc * (greatest(abs(gr - sr), abs(gc - sc)) + 0.414e0 * least(abs(gr - sr), abs(gc - sc))) AS bound
+FROM cells, least_cost
+WHERE sr >= 0 AND sr < height AND sc >= 0 AND sc < width
+  AND gr >= 0 AND gr < height AND gc >= 0 AND gc < width
+"""

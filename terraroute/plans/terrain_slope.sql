@@ -1,5 +1,6 @@
--- Movement cost surface: Sobel slope of the nodata-masked elevation with edge
--- cells repeated, scaled to 1..10 against each raster's steepest cell.
+-- Sobel gradients and slope of the nodata-masked elevation, with edge cells
+-- repeated beyond the border. When any of the nine inputs is missing the
+-- gradients are NULL and the slope is 0.
 WITH cells AS (
     SELECT DISTINCT raster_id, r, c, value FROM terrain_cells
 ),
@@ -28,13 +29,9 @@ st AS (
           AND z.r = least(greatest(g.r + a.i, 0), g.height - 1)
           AND z.c = least(greatest(g.c + b.j, 0), g.width - 1)
     GROUP BY g.raster_id, g.r, g.c
-),
-slope AS (
-    SELECT raster_id, CAST(r AS INTEGER) AS r, CAST(c AS INTEGER) AS c,
-           CASE WHEN n = 9 THEN sqrt(gx * gx + gy * gy) ELSE 0e0 END AS slope
-    FROM st
-),
-peak AS (SELECT raster_id, max(slope) AS mx FROM slope GROUP BY raster_id)
-SELECT s.raster_id, s.r, s.c, s.slope,
-       CASE WHEN p.mx > 0 THEN 1 + 9 * s.slope / p.mx ELSE 1e0 END AS cost
-FROM slope s JOIN peak p USING (raster_id)
+)
+SELECT raster_id, CAST(r AS INTEGER) AS r, CAST(c AS INTEGER) AS c,
+       CASE WHEN n = 9 THEN gx END AS gx,
+       CASE WHEN n = 9 THEN gy END AS gy,
+       CASE WHEN n = 9 THEN sqrt(gx * gx + gy * gy) ELSE 0e0 END AS slope
+FROM st
