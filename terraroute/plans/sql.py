@@ -481,3 +481,57 @@ FROM cells, least_cost
 WHERE sr >= 0 AND sr < height AND sc >= 0 AND sc < width
   AND gr >= 0 AND gr < height AND gc >= 0 AND gc < width
 """
+
+LOG_COLUMNS_SQL = """flight_id, drone_id, leg_type, start_lat, start_lon, end_lat, end_lon, cost,
+       path_length, duration_seconds, "timestamp\""""
+
+COMPACT_LOG_PARTITIONS = f"SELECT {LOG_COLUMNS_SQL}, log_date FROM delivery_logs"
+
+INGEST_LEG_LOG = f"""
+SELECT DISTINCT {LOG_COLUMNS_SQL}, CAST("timestamp" AS DATE) AS log_date FROM delivery_logs
+"""
+
+RASTER_WRITE = "SELECT DISTINCT raster_id, r, c, value FROM terrain_cells"
+
+PATH_WRITE = """
+SELECT doc_path,
+       nullif(regexp_extract(doc_path, 'runs/([^/]+)/', 1), '') AS run,
+       nullif(regexp_extract(doc_path, '([^/]+)_leg([0-9]+)_path[.]json$', 1), '') AS drone_id,
+       CAST(nullif(regexp_extract(doc_path, '_leg([0-9]+)_path[.]json$', 1), '') AS INTEGER) AS leg,
+       path, transform
+FROM path_documents WHERE path IS NOT NULL
+"""
+
+PRICE_SAVED_PATHS = f"""
+WITH cs AS ({COST_SURFACE_FULL}),
+d AS (
+    SELECT p.doc_path, p.path, m.raster_id, m.height, m.width
+    FROM path_documents p LEFT JOIN terrain_meta m
+      ON m.x0 = p.transform[1] AND m.dx = p.transform[2]
+     AND m.y0 = p.transform[4] AND m.dy = p.transform[6]
+),
+ok AS (
+    SELECT *, raster_id IS NOT NULL AND len(path) > 0
+              AND len(list_filter(path, lambda x: x IS NULL OR len(x) <> 2 OR x[1] IS NULL
+                                  OR x[2] IS NULL OR x[1] < 0 OR x[1] >= height
+                                  OR x[2] < 0 OR x[2] >= width)) = 0
+              AND len(list_filter(range(1, len(path)),
+                                  lambda i: greatest(abs(path[i + 1][1] - path[i][1]),
+                                                     abs(path[i + 1][2] - path[i][2])) <> 1)) = 0
+              AS good
+    FROM d
+),
+steps AS (
+    SELECT doc_path, raster_id, path[i][1] AS r, path[i][2] AS c,
+           path[i][1] <> path[i - 1][1] AND path[i][2] <> path[i - 1][2] AS diag
+    FROM (SELECT doc_path, raster_id, path, unnest(range(2, len(path) + 1)) AS i FROM ok WHERE good)
+),
+priced AS (
+    SELECT s.doc_path, sum(CASE WHEN s.diag THEN cs.cost * 1.414e0 ELSE cs.cost END) AS cost
+    FROM steps s LEFT JOIN cs ON cs.raster_id = s.raster_id AND cs.r = s.r AND cs.c = s.c
+    GROUP BY s.doc_path
+)
+SELECT o.doc_path, CAST(len(o.path) AS INTEGER) AS cells,
+       CASE WHEN o.good THEN coalesce(p.cost, 0e0) END AS cost
+FROM ok o LEFT JOIN priced p USING (doc_path)
+"""
