@@ -37,11 +37,12 @@ def tile_blob(w: np.ndarray, e: np.ndarray) -> bytes:
 
 def _sweep(d, w, wd, mask, reverse, downward):
     """One Gauss-Seidel pass over the rows of ``d`` (possibly a transposed view),
-    relaxing each row from the row before it in the sweep direction."""
+    relaxing each row from the row before it in the sweep direction. Returns
+    which searches (first axis) changed."""
     nr, nc = d.shape[1] - 2, d.shape[2] - 2
     rows = range(1, nr + 1) if downward else range(nr, 0, -1)
     step = -1 if downward else 1
-    changed = False
+    changed = np.zeros(d.shape[0], dtype=bool)
     for i in rows:
         prev = d[:, i + step, :]
         if reverse:
@@ -58,7 +59,7 @@ def _sweep(d, w, wd, mask, reverse, downward):
             upd &= mask[i, 1:nc + 1]
         if upd.any():
             row[upd] = cand[upd]
-            changed = True
+            changed |= upd.any(axis=1)
     return changed
 
 
@@ -77,7 +78,12 @@ def _window(e: np.ndarray):
 
 def relax(d: np.ndarray, w: np.ndarray, e: np.ndarray, reverse: bool,
           max_passes: int = 100_000) -> int:
-    """Relax the interior of ``d`` in place to a local fixpoint; returns passes."""
+    """Relax the interior of ``d`` in place to a local fixpoint; returns passes.
+
+    A pass is four sweeps (down, up, left, right), which together test all
+    eight neighbours of every cell. A search that no pass changed is at its
+    fixpoint, and searches never interact, so later passes skip it.
+    """
     win = _window(e)
     if win is None:
         return 0
@@ -85,14 +91,21 @@ def relax(d: np.ndarray, w: np.ndarray, e: np.ndarray, reverse: bool,
     d, w, e = d[:, rs, cs], w[rs, cs], e[rs, cs]
     wd = w * DIAGONAL
     mask = e if reverse else None
-    dt, wt, wdt = d.transpose(0, 2, 1), w.T, wd.T
+    wt, wdt = w.T, wd.T
     mt = mask.T if mask is not None else None
+    live = np.arange(d.shape[0])
     for passes in range(1, max_passes + 1):
-        ch = _sweep(d, w, wd, mask, reverse, True)
-        ch |= _sweep(d, w, wd, mask, reverse, False)
-        ch |= _sweep(dt, wt, wdt, mt, reverse, True)
-        ch |= _sweep(dt, wt, wdt, mt, reverse, False)
-        if not ch:
+        whole = live.size == d.shape[0]
+        work = d if whole else d[live]
+        workt = work.transpose(0, 2, 1)
+        ch = _sweep(work, w, wd, mask, reverse, True)
+        ch |= _sweep(work, w, wd, mask, reverse, False)
+        ch |= _sweep(workt, wt, wdt, mt, reverse, True)
+        ch |= _sweep(workt, wt, wdt, mt, reverse, False)
+        if not whole:
+            d[live] = work
+        live = live[ch]
+        if not live.size:
             return passes
     raise RuntimeError("tile relaxation did not converge; are all costs positive?")
 
