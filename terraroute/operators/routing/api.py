@@ -35,10 +35,11 @@ def prepare_surface(costs: DataFrame, cells: DataFrame, meta: DataFrame,
                     blocked=terrain.default_blocked, tile: int = E.DEFAULT_TILE) -> Surface:
     """Pack costs into tiles once; they are reused by every round and query.
 
-    Costs that are not positive would allow cycles of falling cost, so they are
-    rejected.
+    The passable cells are materialised too, since every request table is
+    checked against them. Costs that are not positive would allow cycles of
+    falling cost, so they are rejected.
     """
-    passable = terrain.passable_cells(costs, cells, blocked)
+    passable = E._checkpoint(terrain.passable_cells(costs, cells, blocked))
     bad = passable.where(F.col("cost") <= 0).limit(1).count()
     if bad:
         raise ValueError("routing needs positive costs for every passable cell")
@@ -83,7 +84,7 @@ def _plan_pairs(routable: DataFrame) -> DataFrame:
 
 
 def _search(routable: DataFrame, surface: Surface, bucket_size: int):
-    pairs = _plan_pairs(routable)
+    pairs = E._checkpoint(_plan_pairs(routable))
     searches = E._checkpoint(E.assign_buckets(pairs, bucket_size))
     state = E.run_searches(surface.tiles, searches, surface.tile)
     located = pairs.join(searches.drop("n"), ["raster_id", "dir", "src_r", "src_c"])
@@ -101,7 +102,7 @@ def route_requests(requests: DataFrame, surface: Surface, with_paths: bool = Fal
     path_length; and ``points`` (route_id, seq, r, c) or None. Costs are sums
     of entered-cell weights; a start equal to its goal costs 0 with one cell.
     """
-    q = classify(requests.select(*ROUTE_COLS), surface)
+    q = E._checkpoint(classify(requests.select(*ROUTE_COLS), surface))
     routable = q.where(F.col("status").isNull())
     state, pair_cost = _search(routable, surface, bucket_size)
     pair_cost = E._checkpoint(pair_cost)
