@@ -175,3 +175,93 @@ def test_dispatch_logs_every_leg_of_fully_routed_orders(case, spark):
         assert _close(r["duration_seconds"], w["duration"])
     ids = [r["flight_id"] for r in got]
     assert len(set(ids)) == len(ids)
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def depots(request, spark):
+    """Active depots on the raster with their forward distance fields."""
+    path = f"{data_root()}/{request.param}"
+    ex = Expected(spark, path)
+    fields = {}
+    for depot, lat, lon, active in duck(path).sql(
+            "SELECT depot_id, lat, lon, is_active FROM depots").fetchall():
+        cell = ex.cell(lat, lon)
+        if active and cell is not None and ex.g.inside(*cell):
+            fields[depot] = (cell, ex.g.forward(cell))
+    assert fields
+    return path, ex, fields
+
+
+def test_depot_service_area(depots, spark):
+    path, _, fields = depots
+    got = {r["depot_id"]: r for r in Q.depot_service_area(spark, path).collect()}
+    assert set(got) == set(fields)
+    for depot, (_, d) in fields.items():
+        inside = [v for v in d.values() if v <= Q.SERVICE_BUDGET]
+        assert got[depot]["cells"] == len(inside)
+        assert _close(got[depot]["max_dist"], max(inside))
+
+
+def test_nearest_depot_by_cost(depots, spark):
+    path, ex, fields = depots
+    got = {r["order_id"]: r for r in Q.nearest_depot_by_cost(spark, path).collect()}
+    n = 0
+    for oid, lat, lon in duck(path).sql(
+            "SELECT order_id, pickup_lat, pickup_lon FROM delivery_orders WHERE status = 'pending'").fetchall():
+        cell = ex.cell(lat, lon)
+        if cell is None or not ex.g.inside(*cell):
+            assert oid not in got
+            continue
+        best = min(((d[cell], depot) for depot, (_, d) in fields.items() if cell in d), default=None)
+        r = got[oid]
+        if best is None:
+            assert r["depot_id"] is None and r["cost"] is None
+        else:
+            assert r["depot_id"] == best[1] and _close(r["cost"], best[0])
+        n += 1
+    assert len(got) == n
+
+
+def test_depot_store_cost_matrix(depots, spark):
+    path, ex, fields = depots
+    counts = {}
+    for store, lat, lon in duck(path).sql(
+            "SELECT store_name, pickup_lat, pickup_lon FROM delivery_orders WHERE store_name IS NOT NULL").fetchall():
+        cell = ex.cell(lat, lon)
+        if cell is not None and ex.g.inside(*cell):
+            counts.setdefault(store, {}).setdefault(cell, 0)
+            counts[store][cell] += 1
+    stores = {s: min(cells, key=lambda c: (-cells[c], c)) for s, cells in counts.items()}
+    got = {(r["depot_id"], r["store_name"]): r for r in Q.depot_store_cost_matrix(spark, path).collect()}
+    assert set(got) == {(d, s) for d in fields for s in stores}
+    for (depot, store), r in got.items():
+        cell = stores[store]
+        assert (r["r"], r["c"]) == cell
+        assert _close(r["cost"], fields[depot][1].get(cell))
+
+
+def test_audit_logged_costs(depots, spark):
+    path, ex, _ = depots
+    got = {r["flight_id"]: r for r in Q.audit_logged_costs(spark, path).collect()}
+    rows = duck(path).sql(f"""SELECT flight_id, leg_type, cost, start_lat, start_lon, end_lat, end_lon
+                              FROM ({S.DEDUPE_LEG_LOG})""").fetchall()
+    n = 0
+    for fid, leg_type, cost, a, b, c, d in rows:
+        s, t = ex.cell(a, b), ex.cell(c, d)
+        if s is None or t is None or not (ex.g.inside(*s) and ex.g.inside(*t)):
+            assert fid not in got
+            continue
+        n += 1
+        best = None
+        if t in ex.g.cost and leg_type == "leg3":
+            if t not in ex.bwd:
+                ex.bwd[t] = ex.g.backward(t)
+            best = ex.bwd[t].get(s)
+        elif t in ex.g.cost:
+            if s not in ex.fwd:
+                ex.fwd[s] = ex.g.forward(s)
+            best = ex.fwd[s].get(t)
+        r = got[fid]
+        assert r["logged"] == cost
+        assert best is None and r["best"] is None or math.isclose(r["best"], best, rel_tol=1e-9), (fid, r["best"], best)
+    assert len(got) == n
