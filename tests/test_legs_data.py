@@ -265,3 +265,41 @@ def test_audit_logged_costs(depots, spark):
         assert r["logged"] == cost
         assert best is None and r["best"] is None or math.isclose(r["best"], best, rel_tol=1e-9), (fid, r["best"], best)
     assert len(got) == n
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_route_delivery_manifests(spark, data):
+    path = f"{data_root()}/{data}"
+    ex = Expected(spark, path)
+    con = duck(path)
+    (hub, hlat, hlon), = con.sql("SELECT name, lat, lon FROM depots WHERE depot_id = 'depot-001'").fetchall()
+    pairs = con.sql(f"""
+        WITH d AS (
+            SELECT manifest_id, pos, pickup, dropoff,
+                   row_number() OVER (ORDER BY manifest_id, pos) - 1 AS k
+            FROM ({S.DELIVERIES_SCAN})
+            WHERE pickup IS NOT NULL AND dropoff IS NOT NULL
+              AND pickup.lat IS NOT NULL AND pickup.lon IS NOT NULL
+              AND dropoff.lat IS NOT NULL AND dropoff.lon IS NOT NULL),
+        f AS ({S.LOAD_FLEET})
+        SELECT d.manifest_id, d.pos, f.drone_id, f.speed_mps, d.pickup, d.dropoff
+        FROM d JOIN f ON f.pos = d.k""").fetchall()
+    want = {}
+    for manifest, pos, drone, speed, pick, drop in pairs:
+        places = [(hub, hlat, hlon), (pick["name"], pick["lat"], pick["lon"]),
+                  (drop["name"], drop["lat"], drop["lon"]), (hub, hlat, hlon)]
+        for n in (1, 2, 3):
+            (oname, a, b), (dname, c, d) = places[n - 1], places[n]
+            s, t = ex.cell(a, b), ex.cell(c, d)
+            res = ex.route(n, s, t)
+            if res is None:
+                continue
+            dist = math.sqrt((t[0] - s[0]) ** 2 + (t[1] - s[1]) ** 2) * ex.dx
+            dur = dist / speed if speed not in (None, 0) and not math.isnan(speed) else None
+            want[(manifest, pos, n)] = (drone, oname, dname, half_up(res[0]), half_up(dist),
+                                        None if dur is None else half_up(dur))
+    got = {(r["manifest_id"], r["pos"], r["leg_number"]):
+           (r["drone_id"], r["origin"], r["destination"], r["path_cost"], r["path_distance"],
+            r["estimated_time_sec"])
+           for r in Q.route_delivery_manifests(spark, path).collect()}
+    assert got == want
