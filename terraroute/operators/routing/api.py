@@ -94,7 +94,8 @@ def _search(routable: DataFrame, surface: Surface, bucket_size: int):
 
 
 def route_requests(requests: DataFrame, surface: Surface, with_paths: bool = False,
-                   bucket_size: int = E.DEFAULT_BUCKET):
+                   bucket_size: int = E.DEFAULT_BUCKET,
+                   walks_per_group: int = E.DEFAULT_WALKS_PER_GROUP):
     """Least-cost routes for a table of requests.
 
     Returns ``routes`` with ROUTE_COLS plus cost, status ('ok',
@@ -118,7 +119,8 @@ def route_requests(requests: DataFrame, surface: Surface, with_paths: bool = Fal
     reached = pc.where(F.col("dist").isNotNull()).withColumn(
         "wid", F.concat_ws(":", "raster_id", "start_r", "start_c", "goal_r", "goal_c"))
     pts, ends = E.walk_paths(state, surface.tiles, reached.select(
-        "wid", "raster_id", "dir", "bucket", "slot", "r", "c"), surface.tile)
+        "wid", "raster_id", "dir", "bucket", "slot", "r", "c"), surface.tile,
+        walks_per_group=walks_per_group)
     ends = E._checkpoint(ends.join(reached.select("wid", "dir", *keys), "wid"))
     seq = F.when(F.col("dir") == E.FORWARD, F.col("length") - 1 - F.col("k")).otherwise(F.col("k"))
     walk_pts = pts.join(ends.select("wid", "dir", "length"), "wid").select(

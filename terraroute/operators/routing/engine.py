@@ -40,6 +40,9 @@ GROUP_KEYS = ["raster_id", "dir", "bucket", "tr", "tc"]
 
 DEFAULT_TILE = 256
 DEFAULT_BUCKET = 32
+# Most walks one task follows through one tile in one round; a group with more
+# (all legs from a hub share one search) is split into parts of this size.
+DEFAULT_WALKS_PER_GROUP = 50_000
 
 _TILE_SCHEMA = T.StructType([
     T.StructField("raster_id", T.StringType()),
@@ -497,7 +500,8 @@ def _walk_groups(tile: int):
 
 
 def walk_paths(state: DataFrame, tiles: DataFrame, walks: DataFrame,
-               tile: int = DEFAULT_TILE, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
+               tile: int = DEFAULT_TILE, max_rounds: int = 10_000,
+               walks_per_group: int = DEFAULT_WALKS_PER_GROUP) -> tuple[DataFrame, DataFrame]:
     """Follow links from each walk's cell back to its search's source.
 
     ``walks``: (wid, raster_id, dir, bucket, slot, r, c) with reached cells.
@@ -505,6 +509,11 @@ def walk_paths(state: DataFrame, tiles: DataFrame, walks: DataFrame,
     start, and ends (wid, length, acc) where acc is the sum of entered-cell
     weights in walk order (used for reverse searches, whose walks run from the
     route's start to its goal).
+
+    Each round counts the walks per (search group, tile); a group with more
+    than ``walks_per_group`` walks is split into parts by a hash of the walk
+    id, and its state row is copied to every part, so no task follows more
+    than that many walks however many legs share one search.
     """
     t = tile
     st = (state.select(*GROUP_KEYS, "n", "vals")
@@ -521,9 +530,14 @@ def walk_paths(state: DataFrame, tiles: DataFrame, walks: DataFrame,
     for _ in range(max_rounds):
         if cursors.isEmpty():
             break
-        active = cursors.select(*GROUP_KEYS).distinct()
-        inp = cursors.unionByName(st.join(active, GROUP_KEYS, "left_semi"))
-        out = _checkpoint(inp.groupBy(*GROUP_KEYS).applyInPandas(fn, _WALK_SCHEMA)
+        parts = cursors.groupBy(*GROUP_KEYS).agg(
+            F.ceil(F.count(F.lit(1)) / F.lit(walks_per_group)).cast("int").alias("_parts"))
+        cur = (cursors.join(parts, GROUP_KEYS)
+               .withColumn("_part", F.pmod(F.xxhash64("wid"), F.col("_parts")).cast("int")))
+        sts = (st.join(parts, GROUP_KEYS)
+               .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))))
+        inp = cur.drop("_parts").unionByName(sts.drop("_parts"))
+        out = _checkpoint(inp.groupBy(*GROUP_KEYS, "_part").applyInPandas(fn, _WALK_SCHEMA)
                           .drop("n", "vals", "tvals"))
         outputs.append(out.where(F.col("kind") != "C"))
         cursors = _shape_walk(out.where(F.col("kind") == "C"))

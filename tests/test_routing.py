@@ -170,3 +170,19 @@ def test_results_do_not_depend_on_tile_size(spark):
         got, _ = route(spark, surface(spark, cost, tile=tile), reqs, paths=False)
         results.append({k: v.cost for k, v in got.items()})
     assert results[0] == results[1] == results[2]
+
+
+def test_split_walk_groups_give_the_same_paths(spark):
+    rng = np.random.default_rng(5)
+    cost = 1 + 9 * rng.random((9, 9))
+    surf = surface(spark, cost, tile=3)
+    cells = [(r, c) for r in range(9) for c in range(9)]
+    reqs = ([(f"out{r}-{c}", "g", 0, 0, r, c) for r, c in cells]
+            + [(f"back{r}-{c}", "g", r, c, 8, 8) for r, c in cells])
+    rq = spark.createDataFrame(
+        reqs, "route_id string, raster_id string, start_r long, start_c long, goal_r long, goal_c long")
+    whole = api.route_requests(rq, surf, with_paths=True, bucket_size=3)
+    split = api.route_requests(rq, surf, with_paths=True, bucket_size=3, walks_per_group=2)
+    assert sorted(whole[0].collect()) == sorted(split[0].collect())
+    assert sorted(whole[1].collect()) == sorted(split[1].collect())
+    assert len(whole[1].select("route_id").distinct().collect()) == len(reqs)
