@@ -310,7 +310,9 @@ def lookup(state: DataFrame, points: DataFrame, tile: int = DEFAULT_TILE) -> Dat
     pts = (points.select("raster_id", "dir", "bucket", "slot", "r", "c").distinct()
            .withColumn("tr", F.floor(F.col("r") / t).cast("int"))
            .withColumn("tc", F.floor(F.col("c") / t).cast("int")))
-    left = state.select(*GROUP_KEYS, "n", "vals")
+    # Only the state rows of groups that hold asked-for points are shuffled.
+    left = (state.select(*GROUP_KEYS, "n", "vals")
+            .join(pts.select(*GROUP_KEYS).distinct(), GROUP_KEYS, "left_semi"))
 
     def fn(st: pd.DataFrame, q: pd.DataFrame) -> pd.DataFrame:
         if q.empty:
@@ -400,14 +402,14 @@ _WALK_SCHEMA = T.StructType([
 _WALK_COLS = [f.name for f in _WALK_SCHEMA.fields]
 
 
-def _shape_walk(df: DataFrame) -> DataFrame:
+def _shape_walk(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     cols = []
     for f in _WALK_SCHEMA.fields:
         if f.name in df.columns:
             cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
 def _walk_groups(tile: int):
@@ -516,9 +518,8 @@ def walk_paths(state: DataFrame, tiles: DataFrame, walks: DataFrame,
     than that many walks however many legs share one search.
     """
     t = tile
-    st = (state.select(*GROUP_KEYS, "n", "vals")
-          .join(tiles.select(*TILE_KEYS, F.col("vals").alias("tvals")), TILE_KEYS))
-    st = _shape_walk(st.withColumn("kind", F.lit("S")))
+    state_rows = state.select(*GROUP_KEYS, "n", "vals")
+    tile_rows = tiles.select(*TILE_KEYS, F.col("vals").alias("tvals"))
     cursors = _shape_walk(walks.select(
         "raster_id", "dir", "bucket", "slot", "wid", "r", "c",
         F.floor(F.col("r") / t).cast("int").alias("tr"),
@@ -534,9 +535,11 @@ def walk_paths(state: DataFrame, tiles: DataFrame, walks: DataFrame,
             F.ceil(F.count(F.lit(1)) / F.lit(walks_per_group)).cast("int").alias("_parts"))
         cur = (cursors.join(parts, GROUP_KEYS)
                .withColumn("_part", F.pmod(F.xxhash64("wid"), F.col("_parts")).cast("int")))
-        sts = (st.join(parts, GROUP_KEYS)
+        # Only the state rows of groups with walks this round meet the tiles.
+        sts = (state_rows.join(parts, GROUP_KEYS).join(tile_rows, TILE_KEYS)
+               .withColumn("kind", F.lit("S"))
                .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))))
-        inp = cur.drop("_parts").unionByName(sts.drop("_parts"))
+        inp = cur.drop("_parts").unionByName(_shape_walk(sts, ("_part",)))
         out = _checkpoint(inp.groupBy(*GROUP_KEYS, "_part").applyInPandas(fn, _WALK_SCHEMA)
                           .drop("n", "vals", "tvals"))
         outputs.append(out.where(F.col("kind") != "C"))
