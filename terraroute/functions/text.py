@@ -19,12 +19,3 @@ def depot_or_default(depot_id: Column, empty_is_missing: bool = False) -> Column
     if empty_is_missing:
         depot_id = F.when(F.trim(depot_id) != "", depot_id)
     return F.coalesce(depot_id, F.lit(DEFAULT_DEPOT))
-
-
-def null_safe_key(*cols: Column) -> Column:
-    """A struct usable as a grouping key in which nulls and NaNs equal each other.
-
-    Spark's grouping already treats NULL = NULL and NaN = NaN, so a struct of the
-    raw columns is enough; this helper documents the intent at call sites.
-    """
-    return F.struct(*cols)

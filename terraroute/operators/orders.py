@@ -155,8 +155,12 @@ def validate_orders(orders: DataFrame, meta: DataFrame, depots: DataFrame) -> Da
 
 
 def _uuid_like(*cols: Column) -> Column:
-    """A UUID-formatted, name-based id from the given columns (stable on replay)."""
-    h = F.sha2(F.to_json(F.struct(*cols)), 256)
+    """A UUID-formatted, name-based id from the given columns (stable on replay).
+
+    Times count to the microsecond, so messages that differ in nothing else stay apart.
+    """
+    micros = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    h = F.sha2(F.to_json(F.struct(*cols), {"timestampFormat": micros, "timestampNTZFormat": micros}), 256)
     return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4),
                        F.concat(F.lit("5"), F.substring(h, 14, 3)),
                        F.substring(h, 17, 4), F.substring(h, 21, 12))

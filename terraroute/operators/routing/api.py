@@ -133,6 +133,24 @@ def route_requests(requests: DataFrame, surface: Surface, with_paths: bool = Fal
     return routes.select(*ROUTE_COLS, "cost", "status", "path_length"), points
 
 
+def costs_at(sources: DataFrame, cells: DataFrame, surface: Surface,
+             bucket_size: int = E.DEFAULT_BUCKET) -> DataFrame:
+    """``cells`` (raster_id, r, c and more) once per source of their raster, with
+    source_id and ``dist``, the least cost from that source or null.
+
+    Reads single cells from the searches' state instead of their whole fields.
+    """
+    src = sources.select("source_id", "raster_id", F.col("r").cast("int").alias("src_r"),
+                         F.col("c").cast("int").alias("src_c"), F.lit(E.FORWARD).alias("dir"))
+    searches = E._checkpoint(E.assign_buckets(src, bucket_size))
+    state = E.run_searches(surface.tiles, searches, surface.tile)
+    keys = ["raster_id", "dir", "bucket", "slot", "r", "c"]
+    points = cells.withColumn("r", F.col("r").cast("int")).withColumn("c", F.col("c").cast("int"))
+    wanted = E._checkpoint(src.join(searches, ["raster_id", "dir", "src_r", "src_c"]).join(points, "raster_id"))
+    dist = E.lookup(state, wanted.select(*keys).distinct(), surface.tile)
+    return wanted.join(dist, keys, "left")
+
+
 def cost_distance(sources: DataFrame, surface: Surface, max_dist: float | None = None,
                   bucket_size: int = E.DEFAULT_BUCKET) -> DataFrame:
     """Least accumulated cost from each source to every reachable cell.

@@ -32,10 +32,13 @@ def write_partitioned(df: DataFrame, path: str, column: str, mode: str = "overwr
 
     In overwrite mode the session's dynamic partition overwrite replaces only
     the partitions present in ``df``. Rows are range-partitioned on the
-    partition column (and sort columns) first, so a large partition is split
-    over several tasks and files instead of landing in one.
+    partition column and the sort columns first, so a large partition is split
+    over several tasks and files instead of landing in one. Leg records are
+    sorted by time and flight unless told otherwise.
     """
-    order = [column] + (sort_cols or [])
+    if sort_cols is None:
+        sort_cols = [c for c in ("timestamp", "flight_id") if c in df.columns]
+    order = [column] + sort_cols
     (df.repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode(mode).option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
@@ -49,7 +52,7 @@ def save_raster_store(cells: DataFrame, meta: DataFrame, store: str) -> DataFram
     written = distinct.select("raster_id").distinct()
     write_partitioned(meta.join(written, "raster_id", "left_semi"), f"{store}/meta", "raster_id")
     spark = cells.sparkSession
-    back = spark.read.parquet(f"{store}/cells")
+    back = spark.read.schema(distinct.schema).parquet(f"{store}/cells")
     return back.select("raster_id", F.col("r").cast("int"), F.col("c").cast("int"),
                        F.col("value").cast("float"))
 
@@ -57,9 +60,9 @@ def save_raster_store(cells: DataFrame, meta: DataFrame, store: str) -> DataFram
 def save_cost_surface(costs: DataFrame, store: str) -> DataFrame:
     """Save (raster_id, r, c, slope, cost) partitioned by raster_id, replacing
     earlier costs of the same rasters only; returns the table read back."""
-    write_partitioned(costs.select("raster_id", "r", "c", "slope", "cost"), store, "raster_id",
-                      sort_cols=["r", "c"])
-    back = costs.sparkSession.read.parquet(store)
+    costs = costs.select("raster_id", "r", "c", "slope", "cost")
+    write_partitioned(costs, store, "raster_id", sort_cols=["r", "c"])
+    back = costs.sparkSession.read.schema(costs.schema).parquet(store)
     return back.select("raster_id", "r", "c", "slope", "cost")
 
 
@@ -98,27 +101,56 @@ def append_new_legs(spark: SparkSession, rows: DataFrame, log_path: str) -> Data
     return fresh
 
 
-def rewrite_table(spark: SparkSession, df: DataFrame, path: str, label: str) -> DataFrame:
+def _file_system(spark: SparkSession, path: str):
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return new(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), new
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, at = _file_system(spark, path)
+    return fs.exists(at(path))
+
+
+def recover_table(spark: SparkSession, path: str) -> None:
+    """Finish or undo a rewrite of ``path`` that stopped between its two renames."""
+    fs, at = _file_system(spark, path)
+    if fs.exists(at(path)):
+        return
+    if fs.exists(at(f"{path}.next/_SUCCESS")):
+        fs.rename(at(f"{path}.next"), at(path))
+
+
+def rewrite_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` (which may read ``path``).
 
-    The new contents are first written to a staging folder under the shared
-    checkpoint folder, then copied over the table; readers of ``path`` see
-    either the old or the new files of each write.
+    The new table is written in full beside the old one, which then steps aside
+    to ``path.before-<id>`` by a rename; a second rename puts the new one in its
+    place. Whatever moment a run stops at, one complete table exists, and
+    ``recover_table`` puts it at ``path``. Earlier versions stay until the
+    owner's retention job removes them.
     """
-    staging = scratch_path(spark, f"{label}-staging")
-    df.write.mode("errorifexists").parquet(staging)
-    spark.read.parquet(staging).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    df.write.mode("overwrite").parquet(f"{path}.next")
+    fs, at = _file_system(spark, path)
+    fs.rename(at(path), at(f"{path}.before-{uuid.uuid4().hex[:12]}"))
+    recover_table(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def rewrite_partitions(spark: SparkSession, df: DataFrame, path: str, column: str,
-                       label: str) -> DataFrame:
+                       label: str, affected: list | None = None) -> DataFrame:
     """Replace the partitions of ``path`` present in ``df`` through a staging
-    folder; other partitions are untouched."""
+    folder; other partitions are untouched. Partitions listed in ``affected``
+    that have no row left in ``df`` are emptied."""
     staging = scratch_path(spark, f"{label}-staging")
     write_partitioned(df, staging, column)
-    write_partitioned(spark.read.parquet(staging), path, column)
-    return spark.read.parquet(path)
+    staged = spark.read.schema(df.schema).parquet(staging)
+    write_partitioned(staged, path, column)
+    if affected:
+        left = {r[0] for r in staged.select(column).distinct().collect()}
+        for value in set(affected) - left:
+            (staged.drop(column).limit(0).coalesce(1).write.mode("overwrite")
+             .parquet(f"{path}/{column}={value}"))
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_path_documents(docs: DataFrame, folder: str) -> str:

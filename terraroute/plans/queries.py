@@ -213,7 +213,7 @@ def mark_delivered_orders(spark: SparkSession, orders_path: str, ids: DataFrame)
     """Mark the listed orders delivered, rewriting the table in place through
     a staging folder; returns the table afterwards."""
     orders = spark.read.schema(schemas.ORDERS).parquet(orders_path)
-    return jobs.rewrite_table(spark, O.mark_delivered(orders, ids), orders_path, "orders")
+    return jobs.rewrite_table(spark, O.mark_delivered(orders, ids), orders_path)
 
 
 def writable_orders(spark: SparkSession, data_dir: str) -> str:
@@ -256,6 +256,8 @@ def hub_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deliveries_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unnested delivery files; a file without any bytes is an error."""
+    files.require_content(spark, table_path(data_dir, "delivery_manifests"))
     return files.deliveries_scan(TB.read_table(spark, data_dir, "delivery_manifests"))
 
 
@@ -392,40 +394,27 @@ def _store_cells(c: Context) -> DataFrame:
 def depot_store_cost_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least route cost from every active depot to every store's pickup cell.
 
-    One forward search per depot gives a distance field; the field is joined
-    to the store cells on the cell (an equi-join). Unreached pairs still get a
-    row: each store lists the active depot ids, a list whose length is checked
-    before it is inlined.
+    One forward search per depot serves all stores; only the store cells are
+    read from it. A store that a depot cannot reach has a null cost.
     """
     c = Context(spark, data_dir)
-    src = _checkpoint(_depot_sources(c, True))
-    ids = [r["source_id"] for r in src.select("source_id").distinct().limit(10_001).collect()]
-    if len(ids) > 10_000:
-        raise ValueError("too many active depots to pair with every store")
-    stores = _store_cells(c)
-    field = routing.cost_distance(src, c.surface).select(
-        F.col("source_id").alias("depot_id"), "r", "c", "dist")
-    reached = field.join(stores, ["r", "c"]).select("depot_id", "store_name", "dist")
-    depot_list = F.array(*[F.lit(i) for i in sorted(ids)]) if ids else F.array().cast("array<string>")
-    grid = stores.select("store_name", "r", "c", F.explode(depot_list).alias("depot_id"))
-    return (grid.join(reached, ["depot_id", "store_name"], "left")
-            .select("depot_id", "store_name", F.col("r").cast("long").alias("r"),
-                    F.col("c").cast("long").alias("c"), F.col("dist").alias("cost")))
+    stores = _store_cells(c).withColumn("raster_id", F.lit(c.raster.raster_id))
+    cost = routing.costs_at(_depot_sources(c, True), stores, c.surface)
+    return cost.select(F.col("source_id").alias("depot_id"), "store_name", F.col("r").cast("long").alias("r"),
+                       F.col("c").cast("long").alias("c"), F.col("dist").alias("cost"))
 
 
 def nearest_depot_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pending order, the active depot with the cheapest route to its
-    pickup. All depots are searched at once as sources; each pickup cell then
-    takes the depot with the least distance (ties to the smaller id)."""
+    pickup. One search per depot serves all pickups, and only the pickup cells
+    are read from it (ties to the smaller id)."""
     c = Context(spark, data_dir)
     r = c.raster
     o = O.pending_orders(c.table("delivery_orders"))
     rr, cc = r.row(F.col("pickup_lat")), r.col(F.col("pickup_lon"))
     o = o.where(r.inside(rr, cc)).select("order_id", rr.cast("int").alias("r"), cc.cast("int").alias("c"))
-    src = _depot_sources(c, True)
-    field = routing.cost_distance(src, c.surface)
-    cells = o.select("r", "c").distinct()
-    near = (field.join(cells, ["r", "c"], "left_semi")
+    cells = o.select("r", "c").distinct().withColumn("raster_id", F.lit(r.raster_id))
+    near = (routing.costs_at(_depot_sources(c, True), cells, c.surface).where(F.col("dist").isNotNull())
             .groupBy("r", "c").agg(F.min(F.struct("dist", "source_id")).alias("b")))
     return (o.join(near, ["r", "c"], "left")
             .select("order_id", F.col("b.source_id").alias("depot_id"), F.col("b.dist").alias("cost")))
@@ -433,21 +422,23 @@ def nearest_depot_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_logged_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each deduplicated logged leg's cost against the least cost recomputed on
-    the current surface."""
+    the current surface, for legs with both ends on one raster, whichever that
+    is. Where rasters overlap the one with the smallest id counts."""
     c = Context(spark, data_dir)
-    r = c.raster
     lg = L.dedupe_leg_log(c.table("delivery_logs"))
-    q = lg.select("flight_id", "cost",
-                  r.row(F.col("start_lat")).alias("start_r"), r.col(F.col("start_lon")).alias("start_c"),
-                  r.row(F.col("end_lat")).alias("goal_r"), r.col(F.col("end_lon")).alias("goal_c"))
-    q = q.where(r.inside(F.col("start_r"), F.col("start_c")) & r.inside(F.col("goal_r"), F.col("goal_c")))
-    reqs = q.select(F.col("flight_id").alias("route_id"), F.lit(r.raster_id).alias("raster_id"),
-                    "start_r", "start_c", "goal_r", "goal_c")
-    routes, _ = routing.route_requests(reqs, c.surface)
+    lg = lg.select("flight_id", "cost", "start_lat", "start_lon", "end_lat", "end_lon")
+    start = TR.locate_points(lg, "start_lat", "start_lon", c.meta).select(
+        "flight_id", "cost", "end_lat", "end_lon", F.col("raster_id").alias("from_raster"),
+        F.col("r").alias("start_r"), F.col("c").alias("start_c"))
+    both = TR.locate_points(start, "end_lat", "end_lon", c.meta).where("raster_id = from_raster")
+    q = _checkpoint(both.groupBy("flight_id", "cost").agg(
+        F.min(F.struct("raster_id", "start_r", "start_c", F.col("r").alias("goal_r"), F.col("c").alias("goal_c")))
+        .alias("at")).select("flight_id", "cost", "at.*"))
+    reqs = q.select(F.col("flight_id").alias("route_id"), "raster_id", "start_r", "start_c", "goal_r", "goal_c")
+    routes, _ = routing.route_requests(reqs, c.all_surfaces)
     j = q.join(routes.select(F.col("route_id").alias("flight_id"), F.col("cost").alias("best")), "flight_id")
     ratio = F.when(F.col("best").isNotNull() & (F.col("best") != 0), F.col("cost") / F.col("best"))
-    return j.select("flight_id", F.lit(r.raster_id).alias("raster_id"), F.col("cost").alias("logged"),
-                    "best", ratio.alias("ratio"))
+    return j.select("flight_id", "raster_id", F.col("cost").alias("logged"), "best", ratio.alias("ratio"))
 
 
 def dispatch_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,6 +457,7 @@ def dispatch_pending_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_delivery_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
     work = scratch_path(spark, "manifests")
+    files.require_content(spark, table_path(data_dir, "delivery_manifests"))
     scanned = files.deliveries_scan(c.table("delivery_manifests"))
     report, rejects = DP.route_delivery_manifests(c, scanned, f"{work}/paths")
     rejects.write.parquet(f"{work}/rejected")
@@ -521,8 +513,10 @@ def dedupe_leg_log(spark: SparkSession, data_dir: str) -> DataFrame:
     affected = (removed.select("log_date")
                 .unionByName(log.join(dup_ids, "flight_id", "left_semi").select("log_date"))
                 .distinct())
-    jobs.rewrite_partitions(spark, kept.join(F.broadcast(affected), "log_date", "left_semi"),
-                            path, "log_date", "log-dedupe")
+    dates = [r["log_date"] for r in affected.collect()]
+    if dates:
+        jobs.rewrite_partitions(spark, kept.where(F.col("log_date").isin(dates)), path, "log_date",
+                                "log-dedupe", dates)
     return kept
 
 
@@ -563,11 +557,12 @@ def create_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the partitioned log table (twice: the second call leaves it
     untouched), load the log into it and report the rows per partition."""
     loc = scratch_path(spark, "catalog")
-    TB.create_log_table(spark, loc)
-    TB.create_log_table(spark, loc)
-    jobs.write_partitioned(_logs(spark, data_dir), f"{loc}/delivery_logs", "log_date", mode="append")
-    t = spark.read.schema(schemas.DELIVERY_LOGS).parquet(f"{loc}/delivery_logs")
-    return t.groupBy("log_date").agg(F.count(F.lit(1)).alias("rows"))
+    database = f"log_{loc[-12:]}"
+    TB.create_log_table(spark, loc, database)
+    TB.create_log_table(spark, loc, database)
+    rows = _logs(spark, data_dir).select(*schemas.LOG_COLUMNS).repartitionByRange("log_date", "timestamp", "flight_id")
+    rows.write.insertInto(f"{database}.delivery_logs")
+    return spark.table(f"{database}.delivery_logs").groupBy("log_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def create_operational_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,10 +31,18 @@ def _zero_byte_files(spark: SparkSession, path: str) -> list[str]:
     return empty
 
 
-def _read_json_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def require_content(spark: SparkSession, path: str) -> None:
+    """Fail when a file under ``path`` has no bytes at all.
+
+    Spark skips such files, which would turn a broken upload into missing rows.
+    """
     empty = _zero_byte_files(spark, path)
     if empty:
         raise ValueError(f"empty file(s): {', '.join(empty[:5])}")
+
+
+def _read_json_files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    require_content(spark, path)
     df = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(path)
     return df.withColumn("manifest_id", F.col("_metadata.file_name"))
 

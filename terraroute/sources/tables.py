@@ -12,6 +12,13 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def file_version(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Size and time of the last change of a file or folder."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getContentSummary(at).getLength(), fs.getFileStatus(at).getModificationTime()
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw Parquet table with its declared schema (no inference)."""
     ensure_package_on_workers(spark)
