@@ -8,6 +8,7 @@ the whole text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -23,21 +24,28 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
+def _using(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that it needs several times but that is computed once."""
+    return F.transform(F.array(value), lambda x: result(x))[0]
+
+
 def anchors(text: Column, words: int = WORDS) -> Column:
     """Closed syncmers of a text in order: array of (position in words, hash).
 
     A text with fewer words than a run has each of its words as an anchor; null
     and empty texts have none.
     """
-    hashes = _word_hashes(text)
-    shifted = [F.slice(hashes, k + 1, F.greatest(F.size(hashes) - words + 1, F.lit(0))) for k in range(words)]
-    runs = F.arrays_zip(*[s.alias(f"h{k}") for k, s in enumerate(shifted)])
-    part = lambda run: [run[f"h{k}"] for k in range(words)]
-    found = F.transform(runs, lambda run, at: F.when(
-        F.least(part(run)[0], part(run)[-1]) <= reduce(F.least, part(run)[1:-1]),
-        F.struct(at.alias("position"), F.xxhash64(*part(run)).alias("hash"))))
-    single = F.transform(hashes, lambda h, at: F.struct(at.alias("position"), h.alias("hash")))
-    return F.when(F.size(hashes) < words, single).otherwise(F.array_compact(found))
+    def found(hashes: Column) -> Column:
+        runs = F.arrays_zip(*[F.slice(hashes, k + 1, F.greatest(F.size(hashes) - words + 1, F.lit(0))).alias(f"h{k}")
+                              for k in range(words)])
+        part = lambda run: [run[f"h{k}"] for k in range(words)]
+        closed = F.transform(runs, lambda run, at: F.when(
+            F.least(part(run)[0], part(run)[-1]) <= reduce(F.least, part(run)[1:-1]),
+            F.struct(at.alias("position"), F.xxhash64(*part(run)).alias("hash"))))
+        single = F.transform(hashes, lambda h, at: F.struct(at.alias("position"), h.alias("hash")))
+        return F.when(F.size(hashes) < words, single).otherwise(F.array_compact(closed))
+
+    return _using(_word_hashes(text), found)
 
 
 def sketch(anchor: Column, kept: int = KEPT) -> Column:
@@ -57,6 +65,6 @@ def likeness(a: Column, b: Column, kept: int = KEPT) -> Column:
     Among the smallest hashes of both texts together, it is the part that both
     have. Two texts without anchors are alike.
     """
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, kept)
-    common = F.size(F.array_intersect(both, F.array_intersect(a, b)))
-    return F.when(F.size(both) == 0, 1.0).otherwise(common / F.size(both))
+    common = lambda both: F.when(F.size(both) == 0, 1.0).otherwise(
+        F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.size(both))
+    return _using(F.slice(F.sort_array(F.array_union(a, b)), 1, kept), common)
