@@ -81,15 +81,16 @@ def _fill(pieces: list, shards: int, tolerance: float = 0.01) -> tuple[list[int]
     return shard, slots
 
 
-def shard_records(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``shard`` (0 up to ``shards``) and ``slot`` (gapless from 0 in each shard).
+def shard_records(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text_col: str = "text",
+                  keep: list[str] | None = None) -> DataFrame:
+    """``docs`` (all columns, or those in ``keep``) with ``shard`` (0 up to ``shards``) and ``slot`` (gapless from 0 in each shard).
 
     The shards' bytes are near equal. The key is a hash of the text, so equal
     texts share a shard unless they fill more than a small part of one. Each
     record moves once, to the task of its piece. Null texts count as empty,
     columns called shard or slot are replaced, and an empty table stays empty.
     """
-    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    kept = [c for c in keep or docs.columns if c not in ("shard", "slot")]
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(id_col).cast("string").alias("id"),
                        text_size(text_col).alias("size"),
