@@ -40,7 +40,7 @@ class PrefixCounter:
         """Count the tokens of words not known yet, each with one blank before it, in one call."""
         if len(self.known) > REMEMBERED:
             self.known = {"": 1}
-        new = list(words - self.known.keys())
+        new = [w for w in words if w not in self.known]
         self.known.update(zip(new, map(len, self.model.encode(new, num_threads=1)), strict=True))
 
     def _word(self, word: str) -> int:
