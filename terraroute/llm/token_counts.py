@@ -34,6 +34,7 @@ class PrefixCounter:
         self.model = SentencePieceProcessor(model_file=model_file)
         if any(_BLANK in self.model.id_to_piece(k).lstrip(_BLANK) for k in range(self.model.get_piece_size())):
             raise ValueError("the model has pieces that go on after a blank")
+        self.longest = max(len(self.model.id_to_piece(k)) for k in range(self.model.get_piece_size()))
         self.known: dict[str, int] = {"": 1}
 
     def learn(self, words: set[str]) -> None:
@@ -43,10 +44,6 @@ class PrefixCounter:
         new = [w for w in words if w not in self.known]
         self.known.update(zip(new, map(len, self.model.encode(new, num_threads=1)), strict=True))
 
-    def _word(self, word: str) -> int:
-        self.learn({word})
-        return self.known[word]
-
     @staticmethod
     def words(text: str) -> list[str]:
         """The text cut before each blank that starts a word, without that blank.
@@ -65,18 +62,26 @@ class PrefixCounter:
         return ends, list(accumulate(map(self.known.__getitem__, words)))
 
     def longest_prefix(self, text: str, budget: int, table: tuple[list[int], list[int]]) -> int:
-        """Characters of the longest prefix that has at most ``budget`` tokens, given its prefix table."""
+        """Characters of the longest prefix that has at most ``budget`` tokens, given its prefix table.
+
+        Inside the word that goes over the budget, cuts up to two pieces' length
+        beyond the last token that fits are tried.
+        """
         ends, counts = table
         k = bisect_right(counts, budget)
         if k == len(ends):
             return len(text)
-        start, used = (ends[k - 1], counts[k - 1]) if k else (0, 0)
-        best = start
-        for end in range(start + 1, ends[k]):
-            part = text[start:end] if k == 0 else text[start + 1:end]
-            if used + (self._word(part) if part or k else 0) <= budget:
-                best = end
-        return best
+        start, left = (ends[k - 1] + 1, budget - counts[k - 1]) if k else (0, budget)
+        word = text[start:ends[k]]
+        # The first tokens of the word end at a prefix that has just these tokens. A cut a
+        # little further on may change the last ones and still fit.
+        pieces = self.model.encode(word[:left * self.longest + 1], return_type="proto").pieces
+        sure = pieces[left - 1].end if 0 < left <= len(pieces) else 0  # in UTF-8 bytes
+        sure = len(word.encode()[:sure].decode(errors="ignore"))
+        further = [word[:n] for n in range(sure, min(len(word), sure + 2 * self.longest) + 1) if n or k]
+        fits = [len(part) for part, tokens in zip(further, self.model.encode(further, num_threads=1), strict=True)
+                if (len(tokens) if part else 1) <= left]
+        return start + max(fits) if fits else max(0, start - 1)
 
 
 _COUNTS = "n_tokens long, fitting_chars long"

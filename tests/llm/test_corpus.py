@@ -175,6 +175,18 @@ def test_token_counts_of_every_prefix():
         assert counter.longest_prefix(text, 4, table) == fits if text else fits == 0
 
 
+def test_token_counts_while_memory_is_emptied(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "REMEMBERED", 50)
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counter = token_counts.PrefixCounter(model)
+    texts = {k: words(k, 40, [f"w{k}x{n}" for n in range(40)]) for k in range(30)} | {99: "xyz" * 20_000, 100: "", 101: None}
+    counted = token_counts.count_tokens(docs(spark, [(k, t, "s") for k, t in texts.items()]), model, budget=64)
+    for r in counted.collect():
+        text, found = texts[r["doc_id"]] or "", r["tokens"]
+        assert found["n_tokens"] == len(counter.model.encode(text))
+        assert len(counter.model.encode(text[:found["fitting_chars"]])) <= 64
+
+
 # Archives --------------------------------------------------------------------
 
 def test_archives_give_back_what_was_written(spark):
