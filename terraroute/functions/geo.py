@@ -58,12 +58,12 @@ def cell_distance(r1: Column, c1: Column, r2: Column, c2: Column, dx: Column) ->
 
 
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in metres on a sphere of radius EARTH_RADIUS_M."""
+    """Great-circle distance in metres on a sphere of radius EARTH_RADIUS_M; null or NaN like its ends."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = F.radians(lat2 - lat1)
     dlmb = F.radians(lon2 - lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return 2 * F.lit(EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    return 2 * F.lit(EARTH_RADIUS_M) * F.asin(F.sqrt(F.when((a > 1) & ~F.isnan(a), 1.0).otherwise(a)))
 
 
 def octile_bound(dr: Column, dc: Column, min_cost: Column) -> Column:

@@ -145,3 +145,29 @@ def price_saved_paths(docs: DataFrame, costs: DataFrame, meta: DataFrame) -> Dat
     return out.select("doc_path",
                       F.when(F.col("cells") >= 0, F.col("cells")).cast("int").alias("cells"),
                       F.when(F.col("_ok"), F.coalesce(F.col("cost"), F.lit(0.0))).alias("cost"))
+
+
+def path_climb_profile(docs: DataFrame, elevations: DataFrame, meta: DataFrame) -> DataFrame:
+    """Total climb, descent and highest ground of each path, in metres.
+
+    The raster is matched by the transform, the smallest id if several do.
+    Cells that are null, malformed, off the raster or without elevation are
+    counted as unknown and skipped: differences run between known cells.
+    """
+    m = (meta.groupBy(F.col("x0").alias("_x0"), F.col("dx").alias("_dx"), F.col("y0").alias("_y0"), F.col("dy").alias("_dy"))
+         .agg(F.min(F.struct("raster_id", "height", "width")).alias("m")))
+    d = docs.select("doc_path", "path", _t(1).alias("_x0"), _t(2).alias("_dx"), _t(4).alias("_y0"), _t(6).alias("_dy"))
+    at = lambda k: F.when(F.size("cell") == 2, F.try_element_at("cell", F.lit(k)))
+    cells = (d.join(m, ["_x0", "_dx", "_y0", "_dy"]).select("doc_path", "m.*", F.posexplode("path").alias("seq", "cell"))
+             .select("doc_path", "raster_id", "seq", "height", "width", at(1).alias("r"), at(2).alias("c"))
+             .where("r >= 0 AND r < height AND c >= 0 AND c < width"))
+    known = cells.join(elevations.where("value IS NOT NULL"), ["raster_id", "r", "c"])
+    z = known.groupBy("doc_path").agg(F.array_sort(F.collect_list(F.struct("seq", "value"))).alias("z"))
+    rises = F.transform("z", lambda x, k: F.when(k > 0, x["value"] - F.get("z", k - 1)["value"]).otherwise(0.0))
+    z = z.select("doc_path", F.size("z").alias("known"), rises.alias("rises"),
+                 F.array_max(F.transform("z", lambda x: x["value"])).alias("highest_m"))
+    total = lambda sign: F.aggregate("rises", F.lit(0.0), lambda s, x: s + F.greatest(sign * x, F.lit(0.0)))
+    size = F.greatest(F.coalesce(F.size("path"), F.lit(0)), F.lit(0))
+    return docs.select("doc_path", size.cast("int").alias("cells")).join(z, "doc_path", "left").select(
+        "doc_path", "cells", (F.col("cells") - F.coalesce("known", F.lit(0))).cast("int").alias("unknown"),
+        total(1).alias("climb_m"), total(-1).alias("descent_m"), "highest_m")

@@ -59,16 +59,17 @@ def sample_elevation(points: DataFrame, cells: DataFrame, raster: Raster) -> Dat
     return j.withColumn("elevation", elev).drop("_r", "_c", "_in", "_v")
 
 
-def georeference(samples: DataFrame, res: float = 0.001) -> DataFrame:
+def georeference(samples: DataFrame, res: float = 0.001, keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """Lattice samples as a north-up raster per region.
 
     Row r = H - 1 - i flips the lattice so row 0 is north; the origin is the
     lattice's (min lon, max lat), so each sample sits at its cell's north-west
-    corner. Per-region sizes come from one small aggregate.
+    corner. Per-region sizes come from one small aggregate. Columns in ``keep``
+    stay.
     """
     size = samples.groupBy("region").agg(
         (F.max("i") + 1).alias("h"), F.min("lon").alias("x0"), F.max("lat").alias("y0"))
     j = samples.join(size, "region")
     return j.select("region", (F.col("h") - 1 - F.col("i")).cast("int").alias("r"),
                     F.col("j").cast("int").alias("c"), F.col("elevation").alias("value"),
-                    "x0", "y0", F.lit(res).alias("dx"), F.lit(-res).alias("dy"))
+                    "x0", "y0", F.lit(res).alias("dx"), F.lit(-res).alias("dy"), *keep)

@@ -152,8 +152,8 @@ def costs_at(sources: DataFrame, cells: DataFrame, surface: Surface,
 
 
 def cost_distance(sources: DataFrame, surface: Surface, max_dist: float | None = None,
-                  bucket_size: int = E.DEFAULT_BUCKET) -> DataFrame:
-    """Least accumulated cost from each source to every reachable cell.
+                  bucket_size: int = E.DEFAULT_BUCKET, reverse: bool = False) -> DataFrame:
+    """Least accumulated cost from each source to every reachable cell, or back with ``reverse``.
 
     ``sources``: (source_id, raster_id, r, c) inside their raster. Returns
     (source_id, raster_id, r, c, dist, pred_r, pred_c); the predecessor is the
@@ -161,7 +161,7 @@ def cost_distance(sources: DataFrame, surface: Surface, max_dist: float | None =
     ``max_dist`` only cells within that budget are returned.
     """
     src = sources.select("source_id", "raster_id", F.col("r").cast("int").alias("src_r"),
-                         F.col("c").cast("int").alias("src_c"), F.lit(E.FORWARD).alias("dir"))
+                         F.col("c").cast("int").alias("src_c"), F.lit(E.REVERSE if reverse else E.FORWARD).alias("dir"))
     searches = E._checkpoint(E.assign_buckets(src, bucket_size))
     state = E.run_searches(surface.tiles, searches, surface.tile, max_dist=max_dist)
     field = E.distance_field(state, surface.tiles, surface.tile)

@@ -29,6 +29,11 @@ def default_blocked(cost: Column) -> Column:
     return cost >= 100
 
 
+def level_blocked(cost: Column) -> Column:
+    """Cells with a cost of exactly 1, level or unknown ground, cannot be entered."""
+    return cost == 1
+
+
 def distinct_cells(cells: DataFrame) -> DataFrame:
     """One row per (raster_id, r, c); repeated cells are identical copies."""
     return cells.dropDuplicates(KEY)
@@ -102,6 +107,23 @@ def locate_points(points: DataFrame, lat: str, lon: str, meta: DataFrame) -> Dat
             .drop("_sy", "_sx", "height", "width", "x0", "dx", "y0", "dy"))
 
 
+def locate_legs(legs: DataFrame, keep: list[str], meta: DataFrame) -> DataFrame:
+    """Start and goal cells of the logged legs that have both ends on one raster.
+
+    Returns flight_id, the columns in ``keep``, raster_id, start_r, start_c,
+    goal_r and goal_c. Where rasters overlap the one with the smallest id counts.
+    """
+    own = ["flight_id", *keep]
+    start = locate_points(legs.select(*own, "start_lat", "start_lon", "end_lat", "end_lon"),
+                          "start_lat", "start_lon", meta).select(
+        *own, "end_lat", "end_lon", F.col("raster_id").alias("from_raster"),
+        F.col("r").alias("start_r"), F.col("c").alias("start_c"))
+    both = locate_points(start, "end_lat", "end_lon", meta).where("raster_id = from_raster")
+    return both.groupBy(*own).agg(
+        F.min(F.struct("raster_id", "start_r", "start_c", F.col("r").alias("goal_r"), F.col("c").alias("goal_c")))
+        .alias("at")).select(*own, "at.*")
+
+
 def raster_grid(meta: DataFrame) -> DataFrame:
     """Every (raster_id, r, c) inside each raster.
 

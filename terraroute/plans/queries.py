@@ -272,7 +272,7 @@ def expand_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return LG.expand_legs(pairs, d, c.hub)
 
 
-def _pending_leg_requests(c: Context) -> tuple[DataFrame, DataFrame]:
+def pending_leg_requests(c: Context) -> tuple[DataFrame, DataFrame]:
     """Legs 1-3 of every pending order (no drone pairing) and their requests."""
     o = O.pending_orders(c.table("delivery_orders"))
     d = o.select(
@@ -289,14 +289,14 @@ def _pending_leg_requests(c: Context) -> tuple[DataFrame, DataFrame]:
 
 def route_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
-    _, reqs = _pending_leg_requests(c)
+    _, reqs = pending_leg_requests(c)
     routes, _ = routing.route_requests(reqs, c.surface)
     return routes.select("route_id", "start_r", "start_c", "goal_r", "goal_c", "cost", "status")
 
 
 def unroutable(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
-    legs, reqs = _pending_leg_requests(c)
+    legs, reqs = pending_leg_requests(c)
     routes, _ = routing.route_requests(reqs, c.surface)
     bad = routes.where(F.col("status") != "ok").select("route_id", "status")
     return bad.join(legs.select("route_id", "order_id"), "route_id").select(
@@ -305,14 +305,14 @@ def unroutable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
-    _, reqs = _pending_leg_requests(c)
+    _, reqs = pending_leg_requests(c)
     _, points = routing.route_requests(reqs, c.surface, with_paths=True)
     return points
 
 
 def route_cost_lower_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
-    _, reqs = _pending_leg_requests(c)
+    _, reqs = pending_leg_requests(c)
     r = c.raster
     ok = reqs.where(r.inside(F.col("start_r"), F.col("start_c"))
                     & r.inside(F.col("goal_r"), F.col("goal_c")))
@@ -425,15 +425,7 @@ def audit_logged_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     the current surface, for legs with both ends on one raster, whichever that
     is. Where rasters overlap the one with the smallest id counts."""
     c = Context(spark, data_dir)
-    lg = L.dedupe_leg_log(c.table("delivery_logs"))
-    lg = lg.select("flight_id", "cost", "start_lat", "start_lon", "end_lat", "end_lon")
-    start = TR.locate_points(lg, "start_lat", "start_lon", c.meta).select(
-        "flight_id", "cost", "end_lat", "end_lon", F.col("raster_id").alias("from_raster"),
-        F.col("r").alias("start_r"), F.col("c").alias("start_c"))
-    both = TR.locate_points(start, "end_lat", "end_lon", c.meta).where("raster_id = from_raster")
-    q = _checkpoint(both.groupBy("flight_id", "cost").agg(
-        F.min(F.struct("raster_id", "start_r", "start_c", F.col("r").alias("goal_r"), F.col("c").alias("goal_c")))
-        .alias("at")).select("flight_id", "cost", "at.*"))
+    q = _checkpoint(TR.locate_legs(L.dedupe_leg_log(c.table("delivery_logs")), ["cost"], c.meta))
     reqs = q.select(F.col("flight_id").alias("route_id"), "raster_id", "start_r", "start_c", "goal_r", "goal_c")
     routes, _ = routing.route_requests(reqs, c.all_surfaces)
     j = q.join(routes.select(F.col("route_id").alias("flight_id"), F.col("cost").alias("best")), "flight_id")
