@@ -535,3 +535,83 @@ SELECT o.doc_path, CAST(len(o.path) AS INTEGER) AS cells,
        CASE WHEN o.good THEN coalesce(p.cost, 0e0) END AS cost
 FROM ok o LEFT JOIN priced p USING (doc_path)
 """
+
+
+DEPOT_REBALANCE_REPORT = """
+WITH rows AS (
+    SELECT depot_id, true AS known, is_active, 0 AS pending, 0 AS idle FROM depots
+    UNION ALL SELECT coalesce(depot_id, 'depot-001'), false, NULL, 1, 0 FROM delivery_orders WHERE status = 'pending'
+    UNION ALL SELECT depot_id, false, NULL, 0, 1 FROM drones WHERE lower(trim(status)) = 'idle')
+SELECT depot_id, bool_or(known) AS known, bool_or(is_active) AS is_active, CAST(sum(pending) AS BIGINT) AS pending,
+       CAST(sum(idle) AS BIGINT) AS idle, CAST(sum(pending) - sum(idle) AS BIGINT) AS shortage
+FROM rows GROUP BY depot_id
+"""
+
+# The earliest flight between exactly an order's places, at or after its creation.
+ORDER_LEAD_TIMES = """
+WITH o AS (SELECT row_number() OVER () AS n, * FROM delivery_orders WHERE lower(trim(status)) = 'delivered'),
+m AS (SELECT o.n, min({'at': l.timestamp, 'id': l.flight_id, 'drone': l.drone_id}) AS f
+      FROM o JOIN delivery_logs l ON l.leg_type = 'leg2' AND l.timestamp >= o.created_at
+       AND l.start_lat = o.pickup_lat AND l.start_lon = o.pickup_lon
+       AND l.end_lat = o.dropoff_lat AND l.end_lon = o.dropoff_lon
+      WHERE NOT isnan(o.pickup_lat) AND NOT isnan(o.pickup_lon) AND NOT isnan(o.dropoff_lat) AND NOT isnan(o.dropoff_lon)
+      GROUP BY o.n)
+SELECT o.order_id, o.store_name, o.depot_id, m.f.id AS flight_id, m.f.drone AS drone_id,
+       (epoch_us(m.f.at) - epoch_us(o.created_at)) / 60e6 AS lead_minutes
+FROM o LEFT JOIN m USING (n)
+"""
+
+# Delivery legs with the same drone's last flight to their start and first flight from their end.
+REBUILD_TRIPS = f"""
+WITH l AS ({DEDUPE_LEG_LOG}),
+first AS (SELECT t.flight_id, arg_min(a, (-epoch_us(a.timestamp), a.flight_id)) AS leg
+          FROM l t JOIN l a ON t.leg_type = 'leg2' AND a.leg_type = 'leg1' AND a.drone_id = t.drone_id
+           AND a.timestamp <= t.timestamp AND a.end_lat = t.start_lat AND a.end_lon = t.start_lon
+          WHERE NOT isnan(t.start_lat) AND NOT isnan(t.start_lon) GROUP BY ALL),
+last AS (SELECT t.flight_id, arg_min(a, (epoch_us(a.timestamp), a.flight_id)) AS leg
+         FROM l t JOIN l a ON t.leg_type = 'leg2' AND a.leg_type = 'leg3' AND a.drone_id = t.drone_id
+          AND a.timestamp >= t.timestamp AND a.start_lat = t.end_lat AND a.start_lon = t.end_lon
+         WHERE NOT isnan(t.end_lat) AND NOT isnan(t.end_lon) GROUP BY ALL),
+trips AS (SELECT t.flight_id, t.drone_id, first.leg.flight_id AS leg1_id, last.leg.flight_id AS leg3_id,
+                 first.leg.cost + t.cost + last.leg.cost AS total
+          FROM l t LEFT JOIN first USING (flight_id) LEFT JOIN last USING (flight_id) WHERE t.leg_type = 'leg2')
+SELECT flight_id, drone_id, CASE WHEN leg1_id IS NOT NULL AND leg3_id IS NOT NULL THEN 'complete' ELSE 'partial' END AS status,
+       leg1_id, leg3_id, CASE WHEN NOT isnan(total) THEN total END AS total_cost FROM trips
+UNION ALL
+SELECT flight_id, drone_id, 'stray', NULL, NULL, NULL FROM l WHERE leg_type IN ('leg1', 'leg3')
+   AND flight_id NOT IN (SELECT leg1_id FROM trips WHERE leg1_id IS NOT NULL UNION SELECT leg3_id FROM trips WHERE leg3_id IS NOT NULL)
+"""
+
+PATH_CLIMB_PROFILE = """
+WITH d AS (SELECT doc_path, coalesce(len(path), 0) AS cells, path,
+                  (SELECT min(raster_id) FROM terrain_meta m WHERE m.x0 = transform[1] AND m.dx = transform[2]
+                     AND m.y0 = transform[4] AND m.dy = transform[6]) AS raster_id FROM path_documents),
+s AS (SELECT doc_path, raster_id, unnest(path) AS cell, generate_subscripts(path, 1) AS seq FROM d),
+z AS (SELECT s.doc_path, s.seq, CAST(t.value AS DOUBLE) AS v FROM s
+      JOIN (SELECT DISTINCT ON (raster_id, r, c) * FROM terrain_cells) t
+        ON t.raster_id = s.raster_id AND t.r = s.cell[1] AND t.c = s.cell[2] AND len(s.cell) = 2
+      JOIN terrain_meta m ON m.raster_id = t.raster_id
+      WHERE CAST(t.value AS VARCHAR) <> 'nan' AND t.value <> m.nodata
+        AND t.r >= 0 AND t.r < m.height AND t.c >= 0 AND t.c < m.width),
+k AS (SELECT *, coalesce(v - lag(v) OVER (PARTITION BY doc_path ORDER BY seq), 0) AS rise FROM z),
+g AS (SELECT doc_path, count(*) AS known, sum(greatest(rise, 0)) AS climb_m, sum(greatest(-rise, 0)) AS descent_m,
+             max(v) AS highest_m FROM k GROUP BY doc_path)
+SELECT d.doc_path, CAST(cells AS INTEGER) AS cells, CAST(cells - coalesce(known, 0) AS INTEGER) AS unknown,
+       climb_m, descent_m, highest_m FROM d LEFT JOIN g USING (doc_path)
+"""
+
+# Logged cost against the octile bound with the raster's cheapest cell, per leg type and day.
+ROUTE_DETOUR_RATIO = f"""
+WITH cheapest AS (SELECT raster_id, min(cost) AS least FROM ({COST_SURFACE_FULL}) GROUP BY raster_id),
+l AS (SELECT flight_id, leg_type, log_date, cost, m.raster_id, m.height, m.width,
+             floor((start_lat - y0) / dy) AS sr, floor((start_lon - x0) / dx) AS sc,
+             floor((end_lat - y0) / dy) AS gr, floor((end_lon - x0) / dx) AS gc
+      FROM ({DEDUPE_LEG_LOG}), terrain_meta m WHERE cost IS NOT NULL AND NOT isnan(cost)),
+b AS (SELECT l.*, least * (greatest(abs(gr - sr), abs(gc - sc)) + 0.414e0 * least(abs(gr - sr), abs(gc - sc))) AS bound
+      FROM l JOIN cheapest USING (raster_id)
+      WHERE sr >= 0 AND sr < height AND gr >= 0 AND gr < height AND sc >= 0 AND sc < width AND gc >= 0 AND gc < width
+      QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY raster_id) = 1)
+SELECT leg_type, log_date, count(*) AS legs, sum(cost) AS total_cost, sum(bound) AS total_bound,
+       sum(cost) / sum(bound) AS ratio, max(cost / bound) AS max_ratio
+FROM b WHERE bound > 0 GROUP BY leg_type, log_date
+"""
