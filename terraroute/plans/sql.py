@@ -418,10 +418,11 @@ j AS (
     FROM d LEFT JOIN f USING (drone_id)
 ),
 m AS (
-    SELECT *, 2 * 6371008.8e0 * asin(sqrt(least(
+    SELECT *, CASE WHEN start_lat + start_lon + end_lat + end_lon IS NOT NULL THEN
+           2 * 6371008.8e0 * asin(sqrt(least(
                pow(sin(radians(end_lat - start_lat) / 2), 2)
                + cos(radians(start_lat)) * cos(radians(end_lat))
-                 * pow(sin(radians(end_lon - start_lon) / 2), 2), 1e0))) AS metres
+                 * pow(sin(radians(end_lon - start_lon) / 2), 2), 1e0))) END AS metres
     FROM j
 )
 SELECT flight_id, drone_id, metres, speed AS speed_mps, metres / speed AS seconds FROM m
