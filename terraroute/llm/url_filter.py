@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from terraroute.llm.common import materialise
 
 ORDER = 5  # characters in the longest n-gram
-LEAST_SHARE = 2e-5  # of an order's n-grams that one must have to be kept: at most 50,000 an order
-LEAST_COUNT = 3
+LEAST_COUNT = 3  # times that an n-gram must be seen
+COMMON_SHARE = 2e-5  # of an order's n-grams that a common one has: at most 50,000 an order reach every task
+GAIN_UNIT = 2.0 ** -32  # gains are multiples of it, so that their sums are exact in any order
 SMOOTHING = 4.0
 BINS = 400
 
@@ -56,11 +57,12 @@ def _grams(urls: DataFrame, *others: str) -> DataFrame:
 
 
 def train_url_model(labelled: DataFrame) -> DataFrame:
-    """(gram, gain) from all labelled URLs: columns url and accepted.
+    """(gram, gain, common) from all labelled URLs: columns url and accepted.
 
-    Probabilities are interpolated with those of the next shorter context. Only
-    n-grams with a fixed share of their order's count are kept, which bounds the
-    table at ORDER / LEAST_SHARE rows however many URLs there are.
+    Probabilities are interpolated with those of the next shorter context. Every
+    n-gram seen ``LEAST_COUNT`` times is kept, so the table grows with the URLs.
+    ``common`` marks the n-grams with a fixed share of their order's count, at
+    most ORDER / COMMON_SHARE of them however many URLs there are.
     """
     yes = F.col("accepted").cast("long")
     counts = materialise(_grams(labelled.where("url IS NOT NULL AND accepted IS NOT NULL"), "accepted").groupBy("gram")
@@ -70,7 +72,7 @@ def train_url_model(labelled: DataFrame) -> DataFrame:
     model, shorter = None, None
     for n in sorted(totals):
         size = totals[n]["a"] + totals[n]["r"]
-        kept = counts.where((F.col("n") == n) & (F.col("a") + F.col("r") >= max(LEAST_COUNT, LEAST_SHARE * size)))
+        kept = counts.where((F.col("n") == n) & (F.col("a") + F.col("r") >= LEAST_COUNT))
         if n == 1:
             level = kept.select("gram", *[((F.col(c) + 1) / (totals[1][c] + 256.0)).alias(f"p_{c}") for c in "ar"],
                                 "a", "r").withColumn("gain", F.log("p_a") - F.log("p_r"))
@@ -78,20 +80,31 @@ def train_url_model(labelled: DataFrame) -> DataFrame:
             context = shorter.select(F.col("gram").alias("context"), F.col("a").alias("c_a"), F.col("r").alias("c_r"))
             suffix = shorter.select(F.col("gram").alias("suffix"), F.col("p_a").alias("s_a"), F.col("p_r").alias("s_r"))
             level = (kept.withColumn("context", F.substring("gram", 1, n - 1)).withColumn("suffix", F.substring("gram", 2, n))
-                     .join(F.broadcast(context), "context").join(F.broadcast(suffix), "suffix")
+                     .join(context, "context").join(suffix, "suffix")
                      .select("gram", *[((F.col(c) + SMOOTHING * F.col(f"s_{c}")) / (F.col(f"c_{c}") + SMOOTHING))
                                        .alias(f"p_{c}") for c in "ar"], "a", "r", "s_a", "s_r")
                      .withColumn("gain", F.log("p_a") - F.log("p_r") - F.log("s_a") + F.log("s_r")).drop("s_a", "s_r"))
         shorter = materialise(level, f"order-{n}")
-        model = shorter.select("gram", "gain") if model is None else model.unionByName(shorter.select("gram", "gain"))
-    return model if model is not None else counts.select("gram", F.lit(0.0).alias("gain"))
+        gains = shorter.select("gram", (F.round(F.col("gain") / GAIN_UNIT) * GAIN_UNIT).alias("gain"),
+                               (F.col("a") + F.col("r") >= COMMON_SHARE * size).alias("common"))
+        model = gains if model is None else model.unionByName(gains)
+    return model if model is not None else counts.select("gram", F.lit(0.0).alias("gain"), F.lit(True).alias("common"))
 
 
 def score_urls(urls: DataFrame, model: DataFrame) -> DataFrame:
-    """(url, score) for each distinct URL: log-likelihood difference per character, above 0 for accepted."""
-    grams = _grams(urls.select("url").where("url IS NOT NULL").distinct())
-    return (grams.join(F.broadcast(model), "gram", "left").groupBy("url")
-            .agg((F.sum(F.coalesce("gain", F.lit(0.0))) / (F.length("url") + 1)).alias("score")))
+    """(url, score) for each distinct URL: log-likelihood difference per character, above 0 for accepted.
+
+    Common n-grams are looked up where the URLs are; only the others move to
+    meet their part of the model.
+    """
+    urls = materialise(urls.select("url").where("url IS NOT NULL").distinct()
+                       .withColumn("number", F.monotonically_increasing_id()), "urls")
+    grams = _grams(urls, "number").select("number", "gram")
+    common = F.broadcast(model.where("common").select("gram", "gain"))
+    rare = model.where("NOT common").select("gram", "gain")
+    gains = grams.join(common, "gram").unionByName(grams.join(common, "gram", "left_anti").join(rare, "gram"))
+    return (urls.join(gains.groupBy("number").agg(F.sum("gain").alias("gain")), "number", "left")
+            .select("url", (F.coalesce("gain", F.lit(0.0)) / (F.length("url") + 1)).alias("score")))
 
 
 def calibrated_limit(scored: DataFrame) -> float:

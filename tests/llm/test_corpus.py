@@ -225,6 +225,21 @@ def test_rules_and_models_judge_urls(spark):
     assert url_filter.judge_urls(new, labelled).join(new, "url").where("accepted != truth").count() == 0
 
 
+def test_rare_parts_of_urls_count_among_many_urls(spark):
+    many = spark.range(20_000).selectExpr("'http://common.example/some/page' AS url", "id % 2 = 0 AS accepted")
+    few = spark.range(4).selectExpr("'http://qqqqq.example/' AS url", "false AS accepted")
+    model = url_filter.train_url_model(many.unionByName(few))
+    gains = {r["gram"]: (r["gain"], r["common"]) for r in model.collect()}
+    assert gains["qqqqq"][1] is False and gains["http:"][1] is True
+    urls = ["http://qqqqq.example/", "http://common.example/qqqqq", "ü"]
+    scores = {r["url"]: r["score"] for r in url_filter.score_urls(spark.createDataFrame([(u,) for u in urls], "url string"), model).collect()}
+    for url in urls:
+        text = url + " "
+        grams = [text[k:k + n] for n in range(1, url_filter.ORDER + 1) for k in range(len(text) - n + 1)]
+        assert scores[url] == sum(gains.get(g, (0.0,))[0] for g in grams) / len(text)
+    assert scores[urls[0]] < -0.2 and scores["ü"] == gains[" "][0] / 2
+
+
 # Fingerprints ----------------------------------------------------------------
 
 def test_anchors_do_not_depend_on_what_surrounds_them(spark):
