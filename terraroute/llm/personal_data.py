@@ -4,8 +4,9 @@ Emails, IP addresses, card and phone numbers found by their form are seeds. The
 words before them are candidate patterns. Spark scores the graph of patterns and
 the identifiers they introduce: a pattern is as good as the share of its uses
 that introduce known identifiers, and identifiers that good patterns introduce
-become known in the next pass. Patterns that stay good find identifiers of
-unforeseen form. Everything is DataFrame functions.
+become known in the next pass, where they give rise to patterns of their own.
+Good patterns find identifiers of unforeseen form. Everything is DataFrame
+functions.
 """
 
 from __future__ import annotations
@@ -29,8 +30,7 @@ _NUMBERED = r"(?:\G|(?<!\S))[^\s0-9@]*+[0-9@]\S*+"  # tokens with a digit or an
 
 PASSES = 3
 CONFIDENCE = 0.5
-LEAST_SUPPORT = 5
-LEAST_SHARE = 1e-3  # of all seeds that a pattern must introduce: at most 1,000 patterns
+LEAST_SUPPORT = 5  # different known identifiers that a pattern must introduce
 
 
 def _found(text: Column, pattern: str) -> tuple[Column, Column]:
@@ -116,33 +116,32 @@ def learn_contexts(found: DataFrame, docs: DataFrame, text_col: str = "text") ->
     """(pattern, kind, confidence) of the contexts that mostly introduce identifiers.
 
     ``found`` comes from ``identifiers`` over the same documents. Uses of a
-    pattern are counted over all texts, also where no identifier follows.
+    pattern are counted over all texts, also where no identifier follows. Each
+    pass takes its patterns from all identifiers known by then.
     """
     edges = materialise(found.select(F.explode("others").alias("o")).select("o.pattern", "o.instance", "o.kind")
                         .where("pattern != ''").groupBy("pattern", "instance")
                         .agg(F.count(F.lit(1)).alias("n"), F.max("kind").alias("kind")), "contexts")
-    seeds = edges.where("kind IS NOT NULL").agg(F.sum("n")).first()[0] or 0
-    support = edges.where("kind IS NOT NULL").groupBy("pattern").agg(
-        F.count(F.lit(1)).alias("instances"), F.mode("kind", True).alias("main"))
-    patterns = support.where(F.col("instances") >= max(LEAST_SUPPORT, LEAST_SHARE * seeds)).select("pattern", "main")
-    patterns = materialise(patterns, "patterns")
+    able = (edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("instances"), F.sum("n").alias("followed"))
+            .where(F.col("instances") >= LEAST_SUPPORT))
     words = docs.select(F.explode(F.split(F.lower(text_col), r"\s+")).alias("word"))
     word = F.coalesce(F.nullif(F.regexp_extract("word", r"^([a-z_]{2,}[=:])", 1), F.lit("")), F.col("word"))
-    uses = (words.select(word.alias("pattern")).join(F.broadcast(patterns), "pattern")
-            .groupBy("pattern", "main").agg(F.count(F.lit(1)).alias("uses")))
-    uses = materialise(uses, "uses")
-    graph = materialise(edges.join(F.broadcast(uses), "pattern"), "graph")
-    score = graph.select("instance", F.col("kind").isNotNull().cast("double").alias("known")).groupBy("instance").agg(
-        F.max("known").alias("known"))
+    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).groupBy(word.alias("pattern")).agg(F.sum("n").alias("seen"))
+    uses = materialise(able.join(counts, "pattern", "left")
+                       .select("pattern", F.greatest("seen", "followed").alias("uses")), "uses")
+    graph = materialise(edges.join(uses, "pattern"), "graph")
+    seed = F.when(F.col("kind").isNotNull(), F.struct(F.lit(1.0).alias("sure"), F.col("kind").alias("kind")))
+    known = graph.groupBy("instance").agg(F.max(seed).alias("as")).where("as IS NOT NULL")
     for _ in range(PASSES):
-        confidence = (graph.join(score, "instance").groupBy("pattern", "main", "uses")
-                      .agg((F.sum(F.col("n") * F.col("known")) / F.greatest("uses", F.sum("n"))).alias("confidence")))
-        confidence = materialise(confidence, "confidence")
-        score = (graph.join(F.broadcast(confidence.select("pattern", "confidence")), "pattern").groupBy("instance")
-                 .agg(F.greatest(F.max(F.col("kind").isNotNull().cast("double")),
-                                 F.max(F.when(F.col("confidence") >= CONFIDENCE, F.col("confidence")).otherwise(0.0)))
-                      .alias("known")))
-    return confidence.where(F.col("confidence") >= CONFIDENCE).select("pattern", F.col("main").alias("kind"), "confidence")
+        patterns = (graph.drop("kind").join(known, "instance").groupBy("pattern")
+                    .agg(F.count(F.lit(1)).alias("instances"), F.mode("as.kind", True).alias("main"),
+                         F.round(F.sum(F.col("n") * F.col("as.sure")) / F.max("uses"), 9).alias("confidence"))
+                    .where((F.col("instances") >= LEAST_SUPPORT) & (F.col("confidence") >= CONFIDENCE)))
+        patterns = materialise(patterns.drop("instances"), "patterns")
+        learnt = F.when(F.col("main").isNotNull(), F.struct(F.col("confidence").alias("sure"), F.col("main").alias("kind")))
+        known = (graph.join(patterns, "pattern", "left").groupBy("instance")
+                 .agg(F.max(F.coalesce(seed, learnt)).alias("as")).where("as IS NOT NULL"))
+    return patterns.select("pattern", F.col("main").alias("kind"), "confidence")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,13 +151,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     that learnt contexts introduce, where they touch no base span. Offsets are
     code points, the end exclusive. Null and empty texts have no spans.
     """
-    found = materialise(identifiers(docs, id_col, text_col), "identifiers")
-    learnt = {r["pattern"]: r["kind"] for r in learn_contexts(found, docs, text_col).collect()}
-    kinds = F.create_map(*[F.lit(x) for pair in learnt.items() for x in pair]) if learnt else None
-    more = (F.transform(F.filter("others", lambda o: o["kind"].isNull() & o["pattern"].isin(list(learnt))),
-                        lambda o: F.struct(o["start"].alias("start"), kinds[o["pattern"]].alias("kind"), o["end"].alias("end")))
-            if learnt else F.col("base"))
-    return found.select("id", "base", F.sort_array(F.array_union("base", more)).alias("spans"))
+    found = materialise(identifiers(docs, id_col, text_col).withColumn("number", F.monotonically_increasing_id()), "identifiers")
+    contexts = learn_contexts(found, docs, text_col).select("pattern", F.col("kind").alias("learnt"))
+    tokens = (found.select("number", F.explode(F.filter("others", lambda o: o["kind"].isNull() & (o["pattern"] != ""))).alias("o"))
+              .select("number", "o.pattern", "o.start", "o.end"))
+    more = (tokens.join(contexts, "pattern").groupBy("number")
+            .agg(F.collect_list(F.struct("start", F.col("learnt").alias("kind"), "end")).alias("more")))
+    spans = F.when(F.col("more").isNull(), F.col("base")).otherwise(F.sort_array(F.array_union("base", "more")))
+    return found.select("number", "id", "base").join(more, "number", "left").select("id", "base", spans.alias("spans"))
 
 
 def spans_text(spans: Column) -> Column:

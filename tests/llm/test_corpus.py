@@ -266,3 +266,14 @@ def test_contexts_find_identifiers_of_unforeseen_form(spark):
     assert [(k, rows[40][1][int(a):int(b)]) for k, a, b in spans] == [
         ("phone", "+1 (555) 010-9999"), ("ip", "10.0.0.1"), ("card", "4111 1111 1111 1111")]
     assert found[101] == "email:11:25" and found[102] == ""
+
+
+def test_contexts_count_different_identifiers_and_lead_to_others(spark):
+    # Addresses are made up for the test.
+    copies = spark.range(8000).selectExpr("id + 1000 AS doc_id", "'again and again a@copy.example' AS text", "'s' AS source")
+    rows = [(k, f"reachable: user{k}@mail.example", "s") for k in range(7)]
+    rows += [(10 + k, f"reachable: user{k}(at)mail", "s") for k in range(5)]
+    rows += [(20 + k, f"alias: user{k}(at)mail", "s") for k in range(5)] + [(30, "alias: someone9", "s"), (31, "someone9", "s")]
+    found = personal_data.find_personal_data(docs(spark, rows).unionByName(copies, True)).where("id < 1000")
+    spans = {r["id"]: r["s"] for r in found.select("id", personal_data.spans_text(F.col("spans")).alias("s")).collect()}
+    assert spans[10] == "email:11:24" and spans[20] == "email:7:20" and spans[30] == "email:7:15" and spans[31] == ""
