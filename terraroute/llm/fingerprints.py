@@ -2,8 +2,8 @@
 
 A run of words is an anchor if its smallest inner word, by hash, is its first
 or its last. That depends on the run alone, so the same passage gives the same
-anchors wherever it stands. A fingerprint keeps the smallest anchor hashes of
-the whole text.
+anchors wherever it stands. A fingerprint is all anchors of a text with their
+positions: passages that two texts share are anchors at the same distance.
 """
 
 from __future__ import annotations
@@ -11,11 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORDS = 4  # in a run
-KEPT = 64  # hashes in a fingerprint
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -48,23 +47,36 @@ def anchors(text: Column, words: int = WORDS) -> Column:
     return _using(_word_hashes(text), found)
 
 
-def sketch(anchor: Column, kept: int = KEPT) -> Column:
-    """The smallest distinct 32-bit anchor hashes, in order."""
-    low = F.transform(anchor, lambda a: F.shiftrightunsigned(a["hash"], 32))
-    return F.slice(F.sort_array(F.array_distinct(low)), 1, kept)
+def as_text(anchor: Column) -> Column:
+    """Anchors as position:hash in hexadecimal digits, joined by commas."""
+    return F.array_join(F.transform(anchor, lambda a: F.lower(F.concat_ws(":", F.hex(a["position"]), F.hex(a["hash"])))), ",")
 
 
-def as_text(sketch: Column) -> Column:
-    """A sketch as a string of eight hexadecimal digits per hash."""
-    return F.array_join(F.transform(sketch, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
+def likeness(a: Column, b: Column) -> Column:
+    """Share of common anchors (0 to 1) among all different anchors of two texts.
+
+    Two texts without anchors are alike.
+    """
+    hashes = lambda anchor: F.array_distinct(F.transform(anchor, lambda x: x["hash"]))
+    share = lambda n: F.when(n["all"] == 0, 1.0).otherwise((n["all"] - n["either"]) / n["either"])
+    sizes = lambda x: F.struct((F.size(x["a"]) + F.size(x["b"])).alias("all"), F.size(F.array_union(x["a"], x["b"])).alias("either"))
+    return _using(_using(F.struct(hashes(a).alias("a"), hashes(b).alias("b")), sizes), share)
 
 
-def likeness(a: Column, b: Column, kept: int = KEPT) -> Column:
-    """Estimated share of common anchors of two texts (0 to 1) from their sketches.
+def shared_passages(pairs: DataFrame, id_col: str = "id", a: str = "a", b: str = "b") -> DataFrame:
+    """(id, start_a, start_b, words, anchors) of each passage that both texts of a pair have.
 
-    Among the smallest hashes of both texts together, it is the part that both
-    have. Two texts without anchors are alike.
+    ``a`` and ``b`` are the columns with the anchors of the two texts, and the id
+    names the pair. A passage is a series of neighbouring anchors that stand at
+    the same distance in both texts; ``words`` reaches from the start of its first
+    anchor to the start of its last one. A run that occurs often in both texts
+    gives a passage for each combination.
     """
-    common = lambda both: F.when(F.size(both) == 0, 1.0).otherwise(
-        F.size(F.array_intersect(both, F.array_intersect(a, b))) / F.size(both))
-    return _using(F.slice(F.sort_array(F.array_union(a, b)), 1, kept), common)
+    side = lambda name, as_: pairs.select(F.col(id_col).alias("id"), F.posexplode(name).alias(f"k_{as_}", "x")).select(
+        "id", f"k_{as_}", F.col("x.position").alias(f"at_{as_}"), F.col("x.hash").alias("hash"))
+    hits = side(a, "a").join(side(b, "b"), ["id", "hash"]).withColumn("offset", F.col("at_a") - F.col("at_b"))
+    nth = F.row_number().over(Window.partitionBy("id", "offset").orderBy("at_a"))
+    series = hits.withColumn("nth", nth).groupBy("id", "offset", F.col("k_a") - F.col("nth"), F.col("k_b") - F.col("nth"))
+    return series.agg(F.min("at_a").alias("start_a"), F.min("at_b").alias("start_b"),
+                      (F.max("at_a") - F.min("at_a") + 1).alias("words"), F.count(F.lit(1)).alias("anchors")).select(
+                          "id", "start_a", "start_b", "words", "anchors")

@@ -249,9 +249,22 @@ def test_anchors_do_not_depend_on_what_surrounds_them(spark):
              for r in table.select("doc_id", fp.anchors(F.col("text")).alias("x")).collect()}
     assert 60 < len(found[1]) < 140 and found[4] == [] and len(found[5]) == 2
     assert {(p + 200, h) for p, h in found[1]} <= set(found[2])
-    s = {r["doc_id"]: r["s"] for r in table.select("doc_id", fp.sketch(fp.anchors(F.col("text"))).alias("s")).collect()}
-    near = lambda x, y: spark.range(1).select(fp.likeness(F.lit(s[x]), F.lit(s[y]))).first()[0]
-    assert near(1, 1) == 1.0 and near(1, 3) < 0.05 and 0.3 < near(1, 2) < 0.7
+    s = table.select("doc_id", fp.anchors(F.col("text")).alias("s"))
+    both = s.toDF("x", "a").crossJoin(s.toDF("y", "b")).select("x", "y", fp.likeness(F.col("a"), F.col("b")).alias("near"))
+    near = {(r["x"], r["y"]): r["near"] for r in both.collect()}
+    assert near[1, 1] == 1.0 and near[1, 3] < 0.05 and 0.3 < near[1, 2] < 0.7 and near[4, 4] == 1.0 and near[4, 1] == 0.0
+    sets = {i: {h for _, h in x} for i, x in found.items()}
+    assert near[1, 2] == len(sets[1] & sets[2]) / len(sets[1] | sets[2])
+
+
+def test_a_short_passage_of_long_texts_is_found_in_its_place(spark):
+    passage = words(3, 60)
+    texts = [(1, f"{words(4, 5000)} {passage} {words(5, 4000)}", f"{words(6, 2000)} {passage} {words(7, 6000)}")]
+    pairs = spark.createDataFrame(texts, "id long, x string, y string").select(
+        "id", fp.anchors(F.col("x")).alias("one"), fp.anchors(F.col("y")).alias("other"))
+    found = max(fp.shared_passages(pairs, "id", "one", "other").collect(), key=lambda r: r["words"])
+    assert found["start_a"] - found["start_b"] == 3000 and 5000 <= found["start_a"] < 5010 and 40 < found["words"] <= 60
+    assert pairs.select(fp.likeness(F.col("one"), F.col("other"))).first()[0] > 0
 
 
 # Personal data ---------------------------------------------------------------
