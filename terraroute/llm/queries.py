@@ -82,7 +82,7 @@ def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page, then read the archives back: one row per record."""
     pages = read(spark, data_dir, "pages")
     written = warc.write_archives(pages, warc.archive_folder(pages), date="2026-01-01T00:00:00Z")
-    return warc.read_archives(written).withColumnRenamed("id", "page_id")
+    return warc.page_payloads(warc.read_archives(written)).withColumnRenamed("id", "page_id")
 
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}

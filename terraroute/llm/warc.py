@@ -2,11 +2,12 @@
 
 Archives are written and read by the tasks themselves through Arrow's file
 systems (local and shared folders, HDFS, S3, Google Cloud), so no archive has
-to fit in memory.
+to fit in memory, only its largest record.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
@@ -25,7 +26,8 @@ REVISIT_BYTES = 100  # smaller payloads are always stored
 _CHUNK = 1 << 18
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID = "<urn:x-record:{}>"
-_RECORD = "id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string"
+_RECORD = "id string, record_type string, refers_to string, url string, date string, content_type string, payload binary"
+_BATCH_BYTES = 1 << 24  # of payloads that go to Spark at once
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:
@@ -53,80 +55,125 @@ def warc_record(record_id: int, url: str | None, payload: bytes, digest: str, da
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-class _Members:
-    """The decompressed bytes of a file's gzip members, one member at a time."""
+class _Content:
+    """The bytes of an archive, decompressed if it is made of gzip members."""
 
     def __init__(self, stream):
-        self.stream, self.raw, self.ready = stream, b"", b""
-        self.member = None
-
-    def next_member(self) -> bool:
-        """Start the next member; false at the end of the file."""
-        self.raw = self.raw or self.stream.read(_CHUNK)
-        self.member, self.ready = zlib.decompressobj(wbits=31), b""
-        return bool(self.raw)
+        self.stream, self.raw, self.ready = stream, stream.read(_CHUNK), b""
+        self.packed, self.member = self.raw[:2] == b"\x1f\x8b", None
 
     def more(self) -> bytes:
-        """Some more bytes of the member; empty at its end."""
-        while not self.member.eof:
+        """Some more bytes; empty at the end of the archive."""
+        while True:
             self.raw = self.raw or self.stream.read(_CHUNK)
             if not self.raw:
-                raise ValueError("the archive ends within a record")
+                if self.member is not None:
+                    raise ValueError("the archive ends within a record")
+                return b""
+            if not self.packed:
+                out, self.raw = self.raw, b""
+                return out
+            self.member = self.member or zlib.decompressobj(wbits=31)
             out = self.member.decompress(self.raw, _CHUNK)
             self.raw = self.member.unused_data if self.member.eof else self.member.unconsumed_tail
+            if self.member.eof:
+                self.member = None
             if out:
                 return out
-        return b""
 
-    def head(self) -> dict[str, str]:
-        """The header lines up to the next empty line, by lower-case name."""
+    def head(self) -> dict[str, str] | None:
+        """The header lines up to the next empty line, by lower-case name; None at the end of the archive."""
         while b"\r\n\r\n" not in self.ready:
             part = self.more()
             if not part:
+                if not self.ready:
+                    return None
                 raise ValueError("a record has no complete header")
             self.ready += part
         head, self.ready = self.ready.split(b"\r\n\r\n", 1)
-        self.head_bytes = len(head) + 4
-        lines = [x.partition(b":") for x in head.split(b"\r\n")[1:]]
-        return {k.decode().strip().lower(): v.decode().strip() for k, _, v in lines}
+        if not head.startswith(b"WARC/"):
+            raise ValueError("a record does not start where the one before it ends")
+        return _fields(head)
 
-    def take(self, size: int) -> Iterator[bytes]:
-        """Exactly ``size`` bytes, in pieces."""
-        while size:
+    def take(self, size: int) -> bytes:
+        """Exactly ``size`` bytes."""
+        parts = []
+        while size > 0:
             part = self.ready or self.more()
             if not part:
                 raise ValueError("a record is shorter than its content length")
             self.ready, part = part[size:], part[:size]
             size -= len(part)
-            yield part
+            parts.append(part)
+        return b"".join(parts)
+
+
+def _fields(head: bytes) -> dict[str, str]:
+    """Header lines after the first, by lower-case name."""
+    lines = [x.partition(b":") for x in head.splitlines()[1:]]
+    return {k.decode("utf-8", "replace").strip().lower(): v.decode("utf-8", "replace").strip() for k, _, v in lines}
+
+
+def _matches(stated: str | None, *contents: bytes) -> bool:
+    """Whether a digest (algorithm:value, hexadecimal or base 32) is that of one of the contents.
+
+    Missing digests and those of unknown algorithms match everything.
+    """
+    name, _, value = (stated or "").partition(":")
+    name = name.lower().replace("sha-", "sha")
+    if name not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+        return True
+    digests = [hashlib.new(name, x).digest() for x in contents]
+    return any(value.lower() == d.hex() or value.upper().rstrip("=") == base64.b32encode(d).decode().rstrip("=") for d in digests)
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """An HTTP body without its chunk sizes; as it is if it has none or is cut off."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n").match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+    return body
+
+
+def _payload(block: bytes, content_type: str) -> tuple[bytes, bytes]:
+    """The payload of a block, and the same as it was sent: what follows the header of an HTTP message, else all."""
+    if not content_type.lower().startswith("application/http"):
+        return block, block
+    end = re.search(rb"\r?\n\r?\n", block)
+    head, sent = (block[:end.start()], block[end.end():]) if end else (block, b"")
+    chunked = "chunked" in _fields(head).get("transfer-encoding", "").lower()
+    return (_joined_chunks(sent) if chunked else sent), sent
 
 
 def read_records(stream) -> Iterator[dict]:
-    """The records of one archive in order, with their digests verified.
+    """The records of one archive in order, of any type, with payloads and verified digests.
 
-    A record's length comes from its header, never from the data, and at most a
-    chunk of it is in memory. Truncated records, wrong lengths and payloads that
-    do not match their digest raise ValueError.
+    Ids are as the archive has them. A record's length comes from its header,
+    never from the data. The block digest of every record is checked, and the
+    payload digest where the record holds the whole payload: a revisit record
+    has the digest of a payload stored elsewhere, a segment that of all
+    segments. Truncated records, wrong lengths and wrong digests raise ValueError.
     """
-    members = _Members(stream)
-    while members.next_member():
-        warc = members.head()
-        left = int(warc["content-length"])
-        http = members.head()
-        left -= members.head_bytes
-        digest, size = hashlib.sha256(), 0
-        for part in members.take(left):
-            digest.update(part)
-            size += len(part)
-        if b"".join(members.take(4)) != b"\r\n\r\n" or members.ready or members.more():
+    content = _Content(stream)
+    while (warc := content.head()) is not None:
+        if not re.fullmatch("[0-9]+", warc.get("content-length", "")):
+            raise ValueError("a record has no content length")
+        block = content.take(int(warc["content-length"]))
+        if content.take(4) != b"\r\n\r\n":
             raise ValueError("a record does not end where its content length says")
-        stated = warc["warc-payload-digest"].partition(":")[2]
-        kind = warc["warc-type"]
-        if kind == "response" and (digest.hexdigest() != stated or size != int(http["content-length"])):
-            raise ValueError(f"the payload of {warc['warc-record-id']} does not match its digest")
-        number = lambda name: int(warc[name][len(_ID) - 3:-1]) if name in warc else None
-        yield {"id": number("warc-record-id"), "payload_bytes": int(http["content-length"]), "payload_digest": stated,
-               "record_type": kind, "refers_to": number("warc-refers-to"), "url": warc.get("warc-target-uri")}
+        kind, content_type = warc.get("warc-type"), warc.get("content-type")
+        payload, sent = _payload(block, content_type or "")
+        whole = kind != "revisit" and "warc-segment-number" not in warc
+        if not _matches(warc.get("warc-block-digest"), block) or whole and not _matches(warc.get("warc-payload-digest"), payload, sent):
+            raise ValueError(f"{warc.get('warc-record-id')} does not match its digest")
+        url = warc.get("warc-target-uri")
+        yield {"id": warc.get("warc-record-id"), "record_type": kind, "refers_to": warc.get("warc-refers-to"),
+               "url": url and re.sub("^<(.*)>$", r"\1", url), "date": warc.get("warc-date"), "content_type": content_type,
+               "payload": payload}
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page_id", url_col: str = "url",
@@ -170,27 +217,45 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """The records of the archives listed in column ``path``, one task for each archive."""
+    """The records of the archives listed in column ``path`` with their payloads, one task for each archive."""
     ensure_package_on_workers(archives.sparkSession)
-    schema = pa.schema([(n, pa.string() if t == "string" else pa.int64())
+    schema = pa.schema([(n, pa.string() if t == "string" else pa.binary())
                         for n, t in (x.split() for x in _RECORD.split(", "))])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 system, at = _open(path)
-                rows = []
+                rows, size = [], 0
                 with system.open_input_stream(at, compression=None) as stream:
                     for record in read_records(stream):
                         rows.append(record)
-                        if len(rows) == 10_000:
+                        size += len(record["payload"])
+                        if len(rows) == 10_000 or size >= _BATCH_BYTES:
                             yield pa.RecordBatch.from_pylist(rows, schema)
-                            rows = []
+                            rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     return archives.select("path").repartition(max(1, archives.count())).mapInArrow(read, _RECORD)
 
 
+def page_payloads(records: DataFrame) -> DataFrame:
+    """(id, payload_bytes, payload_digest, record_type, refers_to, url) of records that ``write_archives`` wrote.
+
+    Ids are those of the pages. Sizes and SHA-256 digests are taken from the
+    payloads; a revisit record has those of the record it refers to.
+    """
+    number = lambda name: F.regexp_extract(name, "(-?[0-9]+)>$", 1).cast("long")
+    rows = materialise(records.select(
+        number("id").alias("id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"), "record_type", number("refers_to").alias("refers_to"), "url"), "payloads")
+    revisits = rows.where("record_type = 'revisit'")
+    stored = (rows.join(revisits.select(F.col("refers_to").alias("id")).distinct(), "id", "left_semi")
+              .select(F.col("id").alias("refers_to"), "payload_bytes", "payload_digest"))
+    return rows.where("record_type != 'revisit'").unionByName(
+        revisits.drop("payload_bytes", "payload_digest").join(stored, "refers_to", "left"))
+
+
 def archive_folder(pages: DataFrame) -> str:
     """A new shared folder for archives."""
     return scratch_path(pages.sparkSession, "warc")

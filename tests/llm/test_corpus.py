@@ -194,7 +194,10 @@ def test_archives_give_back_what_was_written(spark):
     rows = [(3, "http://a/1\r\nX: y", big), (1, None, big), (2, "u", small), (4, "u", small), (5, "u", None), (6, "u", "z" * 10**6)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     written = warc.write_archives(pages, scratch_path(spark, "warc"), "2026-01-01T00:00:00Z")
-    found = {r["id"]: r for r in warc.read_archives(written).collect()}
+    records = warc.read_archives(written)
+    payloads = {r["id"]: bytes(r["payload"]) for r in records.where("record_type = 'response'").collect()}
+    assert payloads == {f"<urn:x-record:{i}>": (html or "").encode() for i, _, html in rows if i != 3}
+    found = {r["id"]: r for r in warc.page_payloads(records).collect()}
     for i, _, html in rows:
         body = (html or "").encode()
         assert (found[i]["payload_bytes"], found[i]["payload_digest"]) == (len(body), hashlib.sha256(body).hexdigest())
@@ -210,6 +213,31 @@ def test_damaged_archives_are_errors():
             list(warc.read_records(io.BytesIO(bad)))
 
 
+def test_archives_of_other_writers():
+    # Records are made up for the test.
+    import base64
+    import gzip
+    sha1 = lambda x: "sha1:" + base64.b32encode(hashlib.sha1(x).digest()).decode()
+
+    def record(kind, block, content_type, **more):
+        head = {"WARC-Type": kind, "WARC-Record-ID": "<urn:uuid:0f1e2d3c-0000-4000-8000-000000000001>", "Content-Type": content_type,
+                "WARC-Block-Digest": sha1(block), "Content-Length": len(block)} | {k.replace("_", "-"): v for k, v in more.items()}
+        return b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in head.items()).encode() + b"\r\n" + block + b"\r\n\r\n"
+
+    http = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+    written = [record("warcinfo", b"software: x\r\n", "application/warc-fields"),
+               record("response", http + b"3\r\nabc\r\n2\r\nde\r\n0\r\n\r\n", "application/http; msgtype=response", WARC_Payload_Digest=sha1(b"abcde")),
+               record("revisit", b"", "application/http", WARC_Payload_Digest=sha1(b"abcde")),
+               record("resource", b"\x00\r\n\r\n\xff", "image/png")]
+    for archive in (b"".join(map(gzip.compress, written)), b"".join(written)):
+        found = list(warc.read_records(io.BytesIO(archive)))
+        assert [r["payload"] for r in found] == [b"software: x\r\n", b"abcde", b"", b"\x00\r\n\r\n\xff"]
+        assert found[0]["id"] == "<urn:uuid:0f1e2d3c-0000-4000-8000-000000000001>"
+    revisit = record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", "application/http")
+    with pytest.raises(ValueError):
+        list(warc.read_records(io.BytesIO(gzip.compress(revisit.replace(b"200", b"201")))))
+
+
 # URL filter ------------------------------------------------------------------
 
 def test_rules_and_models_judge_urls(spark):
