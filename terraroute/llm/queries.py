@@ -71,10 +71,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, for eight shards of near-equal bytes."""
-    docs = read(spark, data_dir, "documents").select(
-        "doc_id", "text", sharding.text_size().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
-    return (sharding.shard_records(docs, shards=8, keep=["doc_id", "size", "text_crc32"])
-            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+    return (sharding.shard_records(read(spark, data_dir, "documents"), shards=8)
+            .select("doc_id", sharding.text_size().alias("size"),
+                    F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
 
 

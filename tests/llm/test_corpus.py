@@ -7,13 +7,14 @@ import io
 import os
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from terraroute.llm import decontamination as dec
 from terraroute.llm import fingerprints as fp
-from terraroute.llm import mixing, near_duplicates, personal_data, sharding, token_counts, toxicity, url_filter, warc
+from terraroute.llm import mixing, near_duplicates, personal_data, queries, sharding, token_counts, toxicity, url_filter, warc
 from terraroute.llm.components import connected_components
 from terraroute.session import scratch_path
 
@@ -160,6 +161,15 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     assert sharding.shard_records(odd(spark)).count() == 7 and sharding.shard_records(odd(spark).limit(0)).count() == 0
 
 
+def test_sizes_and_checksums_come_from_sharded_documents(spark, monkeypatch):
+    folder, moved, shard_records = scratch_path(spark, "data"), [], sharding.shard_records
+    docs(spark, [(1, "é", "s"), (2, None, "s")]).write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr(sharding, "shard_records", lambda *a, **more: moved.append(shard_records(*a, **more)) or moved[-1])
+    found = {r["doc_id"]: (r["size"], r["text_crc32"]) for r in queries.document_shards(spark, folder).collect()}
+    assert {"text", "source", "row"} <= set(moved[0].columns)
+    assert {i: crc for i, (_, crc) in found.items()} == {1: zlib.crc32("é".encode()), 2: 0}
+
+
 # Token counts ----------------------------------------------------------------
 
 def test_token_counts_of_every_prefix():
