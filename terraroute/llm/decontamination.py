@@ -7,6 +7,7 @@ a few dictionary lookups whatever the number of items.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -197,3 +198,33 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     name = "contamination" + "_" * max([0, *(len(c) for c in docs.columns)])
     found = find_contamination(docs, benchmark, text_col, into=name)
     return found.where(~is_contaminated(F.col(name), words_per_hit)).drop(name)
+
+
+def cut_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", least_words: int = WINDOW,
+                 words_per_hit: int = WORDS_PER_HIT) -> DataFrame:
+    """``docs`` with passages of benchmark items cut out of their texts; no document goes.
+
+    A passage is cut if it has ``least_words`` words, or if all passages of its
+    text together make up at least one in ``words_per_hit`` of the words.
+    """
+    name = "contamination" + "_" * max([0, *(len(c) for c in docs.columns)])
+    found = find_contamination(docs, benchmark, text_col, into=name)
+    spans = F.filter(F.col(name)["spans"], lambda s: (F.get(s, F.lit(1)) - F.get(s, F.lit(0)) >= least_words)
+                     | is_contaminated(F.col(name), words_per_hit))
+    cut = F.pandas_udf(_without_spans, "string")(F.col(text_col).cast("binary"), spans)
+    return found.withColumn(text_col, F.when(F.size(spans) > 0, cut).otherwise(F.col(text_col))).drop(name)
+
+
+def _without_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """Texts without the bytes from the first to the last word of each span."""
+    def rest(text: bytes | None, cuts) -> str | None:
+        if text is None or cuts is None or not len(cuts):
+            return None if text is None else text.decode("utf-8", "replace")
+        words = [w.span() for w in re.finditer(rb"\S+", text.translate(_WORD_BYTES))]
+        parts, at = [], 0
+        for a, b in sorted(map(tuple, cuts)):
+            parts.append(text[at:words[a][0]])
+            at = words[b - 1][1]
+        return b"".join([*parts, text[at:]]).decode("utf-8", "replace")
+
+    return pd.Series([rest(t, s) for t, s in zip(texts, spans, strict=True)], dtype=object)

@@ -129,6 +129,16 @@ def test_contamination_matches_windows(spark, block_bytes):
         assert hit == {k for a, b in c["spans"] for k in range(a, b)}
 
 
+def test_passages_are_cut_out_of_long_texts(spark):
+    item, short = words(1, 40), "only three words"
+    before, after = "é, " + words(2, 2000), words(3, 2000) + "."
+    rows = [(1, f"{before} ({item}) {after}", "s"), (2, f"{before} {short} {after}", "s"), (3, f"So: {short}!", "s"), (4, None, "s")]
+    benchmark = spark.createDataFrame([("a", item), ("b", short)], "item_id string, text string")
+    found = {r["doc_id"]: r["text"] for r in dec.cut_passages(docs(spark, rows), benchmark).collect()}
+    assert dec.drop_contaminated(docs(spark, rows[:1]), benchmark).count() == 1
+    assert found == {1: f"{before} () {after}", 2: rows[1][1], 3: "So: !", 4: None}
+
+
 # Mixing and sharding ---------------------------------------------------------
 
 def test_targets_share_out_what_full_sources_leave(spark):
