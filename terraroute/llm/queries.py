@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terraroute.llm import (
+    chat,
     decontamination,
+    divergence,
+    lexical_search,
     mixing,
     personal_data,
     sharding,
@@ -125,3 +128,27 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
                         *[count(k).alias(f"n_{kind}") for k, kind in enumerate(personal_data.PATTERNS)],
                         F.sha2(personal_data.spans_text(F.col("base")), 256).alias("base_sha256"),
                         personal_data.spans_text(F.col("spans")).alias("spans"))
+
+
+def conversation_formats(conversations: DataFrame) -> DataFrame:
+    """Pack conversations for training, then read them back from the packs: one row per conversation.
+
+    The tokenizer is ``byte_bpe_multi_50k.tiktoken`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    found = chat.unpack_conversations(chat.pack_conversations(conversations, ranks), ranks)
+    written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return found.select(F.col("id").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"), F.sha2(written, 256).alias("turns_sha256"),
+                        F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
+                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return lexical_search.best_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def vocabulary_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their vocabulary, and each one's typical terms."""
+    return divergence.source_divergence(read(spark, data_dir, "documents"))
