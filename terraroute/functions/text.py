@@ -15,7 +15,7 @@ def norm_status(status: Column) -> Column:
 
 
 def depot_or_default(depot_id: Column, empty_is_missing: bool = False) -> Column:
-    """The given depot, or the default depot when it is missing."""
+    """The given depot, or the default depot when it is missing (null, or also the empty text)."""
     if empty_is_missing:
-        depot_id = F.when(F.trim(depot_id) != "", depot_id)
+        depot_id = F.when(depot_id != "", depot_id)
     return F.coalesce(depot_id, F.lit(DEFAULT_DEPOT))

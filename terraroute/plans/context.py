@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +64,7 @@ class Context:
     def hub(self) -> Place:
         return hub_place(self.table("depots"), self.hub_id)
 
-    def _shared(self, what: str, build: Callable[[], object]) -> object:
+    def _shared(self, what: Hashable, build: Callable[[], object]) -> object:
         """A value built once for this version of the elevation tables."""
         version = tuple(file_version(self.spark, table_path(self.data_dir, t)) for t in ("terrain_cells", "terrain_meta"))
         key = (self.spark.sparkContext.applicationId, self.data_dir, self.tile, what, version)
@@ -87,10 +87,10 @@ class Context:
             cells, meta = self._of_raster(self.cells), self._of_raster(self.meta)
             costs = _checkpoint(terrain.build_costs(cells, meta))
             return routing.prepare_surface(costs, cells, meta, tile=self.tile, blocked=self.blocked)
-        return self._shared(f"surface {self.raster.raster_id} {id(self.blocked)}", build)
+        return self._shared(("surface", self.raster.raster_id, self.blocked), build)
 
     @cached_property
     def all_surfaces(self) -> routing.Surface:
         """Routing tiles of every raster, for jobs whose requests lie on any of them."""
-        return self._shared(f"surfaces {id(self.blocked)}", lambda: routing.prepare_surface(
+        return self._shared(("surfaces", self.blocked), lambda: routing.prepare_surface(
             self.costs, self.cells, self.meta, tile=self.tile, blocked=self.blocked))

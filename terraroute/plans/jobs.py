@@ -2,8 +2,8 @@
 the operational tables, writing path documents.
 
 Each job takes explicit table locations. Rewrites of a table in place go
-through a staging folder beside the data (Spark cannot overwrite a path it is
-reading), and appends are keyed so that a rerun adds nothing twice.
+through a folder beside it (see ``rewrites``), and appends are keyed so that a
+rerun adds nothing twice.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from terraroute import schemas
 from terraroute.operators import logs as L
+from terraroute.operators import orders as O
 from terraroute.operators.routing.engine import _checkpoint
-from terraroute.session import scratch_path
+from terraroute.plans import rewrites
 
+DELIVERED = "order_id string, delivered_at timestamp_ntz"
 
 def _read(spark: SparkSession, path: str, schema=None) -> DataFrame:
     r = spark.read
@@ -101,56 +103,64 @@ def append_new_legs(spark: SparkSession, rows: DataFrame, log_path: str) -> Data
     return fresh
 
 
-def _file_system(spark: SparkSession, path: str):
-    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    return new(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), new
+def delivered_path(orders_path: str) -> str:
+    """Where the ids of delivered orders are kept, beside the orders table."""
+    return f"{orders_path.rstrip('/')}.delivered"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, at = _file_system(spark, path)
-    return fs.exists(at(path))
+def record_delivered(ids: DataFrame, orders_path: str) -> None:
+    """Note orders as delivered by appending their ids; the orders table stays as it is."""
+    ids.select("order_id", F.localtimestamp().alias("delivered_at")).write.mode("append").parquet(delivered_path(orders_path))
 
 
-def recover_table(spark: SparkSession, path: str) -> None:
-    """Finish or undo a rewrite of ``path`` that stopped between its two renames."""
-    fs, at = _file_system(spark, path)
-    if fs.exists(at(path)):
-        return
-    if fs.exists(at(f"{path}.next/_SUCCESS")):
-        fs.rename(at(f"{path}.next"), at(path))
+def current_orders(spark: SparkSession, orders_path: str) -> DataFrame:
+    """The orders table with the status 'delivered' for every order noted as delivered."""
+    rewrites.recover(spark, orders_path)
+    orders = _read(spark, orders_path, schemas.ORDERS)
+    if not rewrites.TableFolder(spark, orders_path).exists(delivered_path(orders_path)):
+        return orders
+    return O.mark_delivered(orders, spark.read.schema(DELIVERED).parquet(delivered_path(orders_path)))
 
 
-def rewrite_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` (which may read ``path``).
+def waiting_orders(spark: SparkSession, orders_path: str) -> DataFrame:
+    """Pending orders that are not noted as delivered; only these are read and joined."""
+    rewrites.recover(spark, orders_path)
+    pending = O.pending_orders(_read(spark, orders_path, schemas.ORDERS))
+    if not rewrites.TableFolder(spark, orders_path).exists(delivered_path(orders_path)):
+        return pending
+    return pending.join(spark.read.schema(DELIVERED).parquet(delivered_path(orders_path)), "order_id", "left_anti")
 
-    The new table is written in full beside the old one, which then steps aside
-    to ``path.before-<id>`` by a rename; a second rename puts the new one in its
-    place. Whatever moment a run stops at, one complete table exists, and
-    ``recover_table`` puts it at ``path``. Earlier versions stay until the
-    owner's retention job removes them.
+
+def mark_delivered_orders(spark: SparkSession, orders_path: str, ids: DataFrame) -> DataFrame:
+    """Mark the listed orders delivered in the orders table itself, which is
+    rewritten beside the old one; returns the table afterwards."""
+    return rewrites.rewrite_table(spark, orders_path, schemas.ORDERS, lambda orders: O.mark_delivered(orders, ids))
+
+
+def dedupe_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Drop replayed and retried legs from the log at ``log_path``; returns the legs kept.
+
+    Only dates that lose a record are rewritten. Legs logged meanwhile stay.
     """
-    df.write.mode("overwrite").parquet(f"{path}.next")
-    fs, at = _file_system(spark, path)
-    fs.rename(at(path), at(f"{path}.before-{uuid.uuid4().hex[:12]}"))
-    recover_table(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def rewrite_partitions(spark: SparkSession, df: DataFrame, path: str, column: str,
-                       label: str, affected: list | None = None) -> DataFrame:
-    """Replace the partitions of ``path`` present in ``df`` through a staging
-    folder; other partitions are untouched. Partitions listed in ``affected``
-    that have no row left in ``df`` are emptied."""
-    staging = scratch_path(spark, f"{label}-staging")
-    write_partitioned(df, staging, column)
-    staged = spark.read.schema(df.schema).parquet(staging)
-    write_partitioned(staged, path, column)
-    if affected:
-        left = {r[0] for r in staged.select(column).distinct().collect()}
-        for value in set(affected) - left:
-            (staged.drop(column).limit(0).coalesce(1).write.mode("overwrite")
-             .parquet(f"{path}/{column}={value}"))
-    return spark.read.schema(df.schema).parquet(path)
+    def change(log: DataFrame) -> tuple[DataFrame, list]:
+        nonlocal kept
+        kept = _checkpoint(L.dedupe_leg_log(log))
+        per_date = lambda rows, n: rows.groupBy("log_date").agg(F.count(F.lit(1)).alias(n))
+        lost = per_date(log, "before").join(per_date(kept, "after"), "log_date", "left")
+        dates = [r[0] for r in lost.where("after IS NULL OR after < before").select("log_date").toLocalIterator()]
+        return kept.where(F.col("log_date").isin(dates)), dates
+
+    kept = None
+    rewrites.rewrite_partitions(spark, log_path, schemas.DELIVERY_LOGS, "log_date", change, write_partitioned)
+    return kept
+
+
+def compact_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """Rewrite every date of the log at ``log_path`` into fewer, larger files; returns the log read back."""
+    def change(log: DataFrame) -> tuple[DataFrame, list]:
+        return log, [r[0] for r in log.select("log_date").distinct().toLocalIterator()]
+
+    return rewrites.rewrite_partitions(spark, log_path, schemas.DELIVERY_LOGS, "log_date", change, write_partitioned)
 
 
 def write_path_documents(docs: DataFrame, folder: str) -> str:

@@ -6,6 +6,7 @@ session's shared checkpoint folder and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -209,13 +210,6 @@ def upsert_orders_from_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.ORDERS).parquet(path)
 
 
-def mark_delivered_orders(spark: SparkSession, orders_path: str, ids: DataFrame) -> DataFrame:
-    """Mark the listed orders delivered, rewriting the table in place through
-    a staging folder; returns the table afterwards."""
-    orders = spark.read.schema(schemas.ORDERS).parquet(orders_path)
-    return jobs.rewrite_table(spark, O.mark_delivered(orders, ids), orders_path)
-
-
 def writable_orders(spark: SparkSession, data_dir: str) -> str:
     return _work_orders(spark, data_dir, "orders")
 
@@ -497,19 +491,7 @@ def _logs(spark, data_dir):
 def dedupe_leg_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate a writable copy of the log, rewriting only the log_date
     partitions that held a removed record; returns the deduplicated rows."""
-    path = _work_log(spark, data_dir, "dedupe")
-    log = spark.read.schema(schemas.DELIVERY_LOGS).parquet(path)
-    kept = _checkpoint(L.dedupe_leg_log(log))
-    removed = log.join(kept.select("flight_id", "timestamp"), ["flight_id", "timestamp"], "left_anti")
-    dup_ids = log.groupBy("flight_id").count().where(F.col("count") > 1).select("flight_id")
-    affected = (removed.select("log_date")
-                .unionByName(log.join(dup_ids, "flight_id", "left_semi").select("log_date"))
-                .distinct())
-    dates = [r["log_date"] for r in affected.collect()]
-    if dates:
-        jobs.rewrite_partitions(spark, kept.where(F.col("log_date").isin(dates)), path, "log_date",
-                                "log-dedupe", dates)
-    return kept
+    return jobs.dedupe_log(spark, _work_log(spark, data_dir, "dedupe"))
 
 
 def daily_drone_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -539,10 +521,7 @@ def log_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_log_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite a copy of the log into fewer, larger files per date partition;
     returns the log read back."""
-    path = _work_log(spark, data_dir, "compact")
-    log = spark.read.schema(schemas.DELIVERY_LOGS).parquet(path)
-    jobs.rewrite_partitions(spark, log, path, "log_date", "log-compact")
-    return spark.read.schema(schemas.DELIVERY_LOGS).parquet(path).select(*schemas.LOG_COLUMNS)
+    return jobs.compact_log(spark, _work_log(spark, data_dir, "compact")).select(*schemas.LOG_COLUMNS)
 
 
 def create_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -558,18 +537,19 @@ def create_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_operational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the depots, orders and drones tables when absent, fill them from
-    the data folder and report their row counts; a second create leaves them
-    untouched."""
+    """Create the depots, orders and drones tables in a database of their own,
+    load the data folder's rows into them and report how many each one holds;
+    a second create leaves them untouched."""
     loc = scratch_path(spark, "catalog")
-    TB.create_operational_tables(spark, loc)
-    for name in ("depots", "delivery_orders", "drones"):
-        TB.read_table(spark, data_dir, name).write.mode("append").parquet(f"{loc}/{name}")
-    TB.create_operational_tables(spark, loc)
-    parts = [spark.read.schema(schemas.TABLES[n]).parquet(f"{loc}/{n}")
-             .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows")
-             for n in ("depots", "delivery_orders", "drones")]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    database = f"operations_{loc[-12:]}"
+    names = ("depots", "delivery_orders", "drones")
+    TB.create_operational_tables(spark, loc, database)
+    for name in names:
+        table = f"{database}.{name}"
+        TB.read_table(spark, data_dir, name).select(*spark.table(table).columns).write.insertInto(table)
+    TB.create_operational_tables(spark, loc, database)
+    counts = [spark.table(f"{database}.{n}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table"), "rows") for n in names]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---------------------------------------------------------------------------

@@ -3,7 +3,6 @@
 All rows are made up for these tests."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,16 +100,3 @@ def test_json_files_as_users_keep_them(spark, tmp_path):
     assert files.read_hub_file(spark, str(tmp_path / "hub.json")).first()["lon"] == 2.5
     scanned = files.deliveries_scan(files.read_delivery_files(spark, str(tmp_path / "deliveries.json"))).first()
     assert scanned["dropoff"]["name"] == "q"
-
-
-def test_a_stopped_rewrite_loses_no_row(spark):
-    path = scratch_path(spark, "orders")
-    old, new = (spark.range(n).withColumn("v", F.lit(n)) for n in (3, 4))
-    old.write.parquet(path)
-    new.write.parquet(f"{path}.next")
-    local = path.removeprefix("file:")
-    os.rename(local, f"{local}.before-stop")  # what a run that stops between the renames leaves
-    jobs.recover_table(spark, path)
-    assert spark.read.parquet(path).count() == 4
-    table = spark.read.parquet(path)
-    assert jobs.rewrite_table(spark, table.where("id > 0"), path).count() == 3

@@ -41,7 +41,7 @@ def test_orders_insert_adds_every_message(spark, data):
 def test_stream_intake_adds_each_distinct_message_once(spark, data):
     path = f"{data_root()}/{data}"
     got = ST.ingest_order_submissions(spark, path)
-    depot = "CASE WHEN depot_id IS NULL OR trim(depot_id) = '' THEN 'depot-001' ELSE depot_id END"
+    depot = "CASE WHEN depot_id IS NULL OR depot_id = '' THEN 'depot-001' ELSE depot_id END"
     sql = f"SELECT {AS_ORDER.format(depot=depot)} FROM (SELECT DISTINCT * FROM order_submissions)"
     assert_same_rows(rows_of_spark(got, ORDER_FIELDS), rows_of_duck(duck(path), sql, ORDER_FIELDS))
     _ids_are_new(got, path)
