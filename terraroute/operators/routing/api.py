@@ -29,6 +29,12 @@ class Surface:
     passable: DataFrame
     meta: DataFrame
     tile: int
+    least_cost: float    # of any passable cell; 0 when there is none
+    one_tile: bool       # whether every raster fits into one tile
+
+    def search(self, searches: DataFrame, goals: DataFrame) -> DataFrame:
+        """The state of searches for given goals. Within one tile there is no border to hold back."""
+        return E.run_searches(self.tiles, searches, self.tile, goals=None if self.one_tile else goals, least_cost=self.least_cost)
 
 
 def prepare_surface(costs: DataFrame, cells: DataFrame, meta: DataFrame,
@@ -40,12 +46,13 @@ def prepare_surface(costs: DataFrame, cells: DataFrame, meta: DataFrame,
     falling cost, so they are rejected.
     """
     passable = E._checkpoint(terrain.passable_cells(costs, cells, blocked))
-    bad = passable.where(F.col("cost") <= 0).limit(1).count()
-    if bad:
+    least = passable.agg(F.min("cost")).first()[0]
+    if least is not None and least <= 0:
         raise ValueError("routing needs positive costs for every passable cell")
     grid = E.surface_grid(costs, passable)
     tiles = E._checkpoint(E.build_tiles(grid, meta, tile))
-    return Surface(tiles=tiles, passable=passable, meta=meta, tile=tile)
+    return Surface(tiles=tiles, passable=passable, meta=meta, tile=tile, least_cost=least or 0.0,
+                   one_tile=meta.where(F.greatest("height", "width") > tile).isEmpty())
 
 
 def classify(requests: DataFrame, surface: Surface) -> DataFrame:
@@ -86,8 +93,8 @@ def _plan_pairs(routable: DataFrame) -> DataFrame:
 def _search(routable: DataFrame, surface: Surface, bucket_size: int):
     pairs = E._checkpoint(_plan_pairs(routable))
     searches = E._checkpoint(E.assign_buckets(pairs, bucket_size))
-    state = E.run_searches(surface.tiles, searches, surface.tile)
     located = pairs.join(searches.drop("n"), ["raster_id", "dir", "src_r", "src_c"])
+    state = surface.search(searches, located)
     dist = E.lookup(state, located, surface.tile)
     pair_cost = located.join(dist, ["raster_id", "dir", "bucket", "slot", "r", "c"], "left")
     return state, pair_cost
@@ -143,10 +150,11 @@ def costs_at(sources: DataFrame, cells: DataFrame, surface: Surface,
     src = sources.select("source_id", "raster_id", F.col("r").cast("int").alias("src_r"),
                          F.col("c").cast("int").alias("src_c"), F.lit(E.FORWARD).alias("dir"))
     searches = E._checkpoint(E.assign_buckets(src, bucket_size))
-    state = E.run_searches(surface.tiles, searches, surface.tile)
     keys = ["raster_id", "dir", "bucket", "slot", "r", "c"]
     points = cells.withColumn("r", F.col("r").cast("int")).withColumn("c", F.col("c").cast("int"))
     wanted = E._checkpoint(src.join(searches, ["raster_id", "dir", "src_r", "src_c"]).join(points, "raster_id"))
+    searches = searches.join(wanted.select("raster_id", "dir", "bucket", "slot").distinct(), ["raster_id", "dir", "bucket", "slot"], "left_semi")
+    state = surface.search(searches, wanted)
     dist = E.lookup(state, wanted.select(*keys).distinct(), surface.tile)
     return wanted.join(dist, keys, "left")
 

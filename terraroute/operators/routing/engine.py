@@ -11,6 +11,10 @@ the data. Each round:
 2. a NumPy kernel relaxes the tile to a local fixpoint,
 3. border segments that improved become messages to the neighbouring tiles.
 
+Searches for single cells head for them: each round takes along the greatest
+cost that a search's goals have so far, and border values that cannot lead to
+a goal for less are not passed on, so tiles far from a route stay untouched.
+
 Rounds repeat until no message is left; the number of rounds follows tile
 crossings, not path hops. The round output and the state are checkpointed to
 the shared checkpoint folder every round, so lineage stays short and a lost
@@ -24,6 +28,7 @@ al., PVLDB 2014), expressed with DataFrame shuffles and grouped pandas UDFs.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -55,7 +60,10 @@ _TILE_SCHEMA = T.StructType([
 
 # Rows exchanged by the relaxation rounds. kind: 'T' tile costs, 'S' state,
 # 'M' border message (side = index of the move from sender to receiver),
-# 'Z' seeds (ints = flattened slot, local row, local column triples).
+# 'Z' seeds and 'Q' goals (ints = flattened slot, local row, local column
+# triples), 'G' a limit: the greatest cost so far of a search's goals in one
+# tile (side = slot, ints = box around these goals as first and last row and
+# column, dist = that cost, infinite while one is not reached).
 _ROUND_SCHEMA = T.StructType([
     T.StructField("raster_id", T.StringType()),
     T.StructField("dir", T.IntegerType()),
@@ -69,6 +77,7 @@ _ROUND_SCHEMA = T.StructType([
     T.StructField("ntc", T.IntegerType()),
     T.StructField("vals", T.BinaryType()),
     T.StructField("ints", T.ArrayType(T.IntegerType())),
+    T.StructField("dist", T.DoubleType()),
 ])
 _ROUND_COLS = [f.name for f in _ROUND_SCHEMA.fields]
 
@@ -168,22 +177,65 @@ def assign_buckets(sources: DataFrame, bucket_size: int = DEFAULT_BUCKET) -> Dat
                       F.count(F.lit(1)).over(wb).cast("int").alias("n"))
 
 
-def _seed_rows(searches: DataFrame, tile: int) -> DataFrame:
-    s = searches.select(
+def _cell_rows(cells: DataFrame, r: str, c: str, tile: int, kind: str) -> DataFrame:
+    """Cells of searches, gathered by the tile they lie in."""
+    s = cells.select(
         "raster_id", "dir", "bucket", "n",
-        F.floor(F.col("src_r") / tile).cast("int").alias("tr"),
-        F.floor(F.col("src_c") / tile).cast("int").alias("tc"),
-        F.array("slot", (F.col("src_r") % tile).cast("int"),
-                (F.col("src_c") % tile).cast("int")).alias("triple"))
+        F.floor(F.col(r) / tile).cast("int").alias("tr"),
+        F.floor(F.col(c) / tile).cast("int").alias("tc"),
+        F.array("slot", (F.col(r) % tile).cast("int"),
+                (F.col(c) % tile).cast("int")).alias("triple"))
     z = s.groupBy(*GROUP_KEYS, "n").agg(F.flatten(F.collect_list("triple")).alias("ints"))
-    return _shape_round(z.withColumn("kind", F.lit("Z")))
+    return _shape_round(z.withColumn("kind", F.lit(kind)))
 
 
 # ---------------------------------------------------------------------------
 # Relaxation rounds
 
 
-def _relax_groups(tile: int, max_dist: float | None):
+class _Limits:
+    """Which border values of a tile may still lead to a goal for less than it costs so far."""
+
+    def __init__(self, rows: pd.DataFrame, goals: np.ndarray, tr: int, tc: int, tile: int, least_cost: float):
+        self.r0, self.c0, self.tile, self.least_cost, self.goals = tr * tile, tc * tile, tile, least_cost, goals
+        keys = np.array([(slot, *box) for slot, box in zip(rows["side"], rows["ints"], strict=True)], dtype=np.int64)
+        keys, same = np.unique(keys, axis=0, return_inverse=True)
+        self.slots, self.boxes = keys[:, 0], keys[:, 1:]
+        self.most = np.full(len(keys), np.inf)
+        np.minimum.at(self.most, same, rows["dist"].to_numpy(dtype=np.float64))
+
+    def reached(self, d: np.ndarray) -> list[tuple[int, list[int], float]]:
+        """Slot, box and greatest cost of each search's goals inside the tile."""
+        found = []
+        for slot in np.unique(self.goals[:, 0]):
+            _, r, c = self.goals[self.goals[:, 0] == slot].T
+            dist = d[slot, r + 1, c + 1].max()
+            box = [r.min() + self.r0, r.max() + self.r0, c.min() + self.c0, c.max() + self.c0]
+            own = (self.slots == slot) & (self.boxes == box).all(axis=1)
+            self.most[own] = np.minimum(self.most[own], dist)
+            found.append((int(slot), [int(x) for x in box], float(dist)))
+        return found
+
+    def useful(self, d: np.ndarray, rows: slice, cols: slice) -> np.ndarray:
+        """Which cells of a strip of the padded tile can still improve a goal.
+
+        The bound is the octile distance to the box around the goals at the
+        least cost of a cell. It is lowered a little, as costs are rounded sums.
+        """
+        r = np.arange(self.tile + 2)[rows] + self.r0 - 1
+        c = np.arange(self.tile + 2)[cols] + self.c0 - 1
+        b = self.boxes[:, :, None]
+        dr = np.maximum(np.maximum(b[:, 0] - r, r - b[:, 1]), 0)[:, :, None]
+        dc = np.maximum(np.maximum(b[:, 2] - c, c - b[:, 3]), 0)[:, None, :]
+        bound = self.least_cost * (np.maximum(dr, dc) + (K.DIAGONAL - 1) * np.minimum(dr, dc))
+        good = d[self.slots] + bound * (1 - 1e-9) <= self.most[:, None, None] * (1 + 1e-9)
+        first = np.flatnonzero(np.r_[True, self.slots[1:] != self.slots[:-1]])
+        out = np.zeros(d.shape, dtype=bool)
+        out[self.slots[first]] = np.logical_or.reduceat(good, first)
+        return out
+
+
+def _relax_groups(tile: int, max_dist: float | None, least_cost: float):
     t = tile
     p = t + 2
 
@@ -207,11 +259,19 @@ def _relax_groups(tile: int, max_dist: float | None):
         else:
             d = np.full((n, p, p), np.inf)
         before = d.copy()
+        grow = pdf[kinds == "G"]
+        limits = None
+        if len(grow):
+            goals = [np.asarray(q, dtype=np.int64).reshape(-1, 3) for q in pdf["ints"][kinds == "Q"]]
+            goals = np.concatenate([np.empty((0, 3), np.int64), *goals])
+            limits = _Limits(grow, goals, key[3], key[4], t, least_cost)
         for _, m in pdf[kinds == "M"].iterrows():
             (_, _), (dst_r, dst_c) = K.halo_slices(int(m["side"]), t)
-            seg = np.frombuffer(m["vals"], dtype=np.float64)
             region = d[:, dst_r, dst_c]
-            np.minimum(region, seg.reshape(region.shape), out=region)
+            seg = np.frombuffer(m["vals"], dtype=np.float64).reshape(region.shape)
+            if limits:
+                seg = np.where(limits.useful(seg, dst_r, dst_c), seg, np.inf)
+            np.minimum(region, seg, out=region)
         for _, z in pdf[kinds == "Z"].iterrows():
             tri = np.asarray(z["ints"], dtype=np.int64).reshape(-1, 3)
             d[tri[:, 0], tri[:, 1] + 1, tri[:, 2] + 1] = 0.0
@@ -224,27 +284,30 @@ def _relax_groups(tile: int, max_dist: float | None):
             inner = sub[:, 1:t + 1, 1:t + 1]
             inner[inner > max_dist] = np.inf
         d[touched] = sub
-        out = [dict(raster_id=key[0], dir=key[1], bucket=key[2], tr=key[3], tc=key[4], n=n,
-                    kind="S", side=None, ntr=None, ntc=None, vals=d.tobytes(), ints=None)]
+        here = dict(raster_id=key[0], dir=key[1], bucket=key[2], tr=key[3], tc=key[4], n=n,
+                    side=None, ntr=None, ntc=None, vals=None, ints=None, dist=None)
+        out = [dict(here, kind="S", vals=d.tobytes())]
+        if limits:
+            out += [dict(here, kind="G", side=slot, ints=box, dist=dist) for slot, box, dist in limits.reached(d)]
         for side, (dr, dc) in enumerate(K.MOVES):
             rr, cc = key[3] + dr, key[4] + dc
             if not (0 <= rr < ntr and 0 <= cc < ntc):
                 continue
             (src_r, src_c), _ = K.halo_slices(side, t)
             new = d[:, src_r, src_c]
+            if limits:
+                new = np.where(limits.useful(new, src_r, src_c), new, np.inf)
             if not (new < before[:, src_r, src_c]).any():
                 continue
-            out.append(dict(raster_id=key[0], dir=key[1], bucket=key[2], tr=rr, tc=cc, n=n,
-                            kind="M", side=side, ntr=None, ntc=None,
-                            vals=np.ascontiguousarray(new).tobytes(), ints=None))
+            out.append(dict(here, tr=rr, tc=cc, kind="M", side=side, vals=np.ascontiguousarray(new).tobytes()))
         return pd.DataFrame(out, columns=_ROUND_COLS)
 
     return fn
 
 
 def run_searches(tiles: DataFrame, searches: DataFrame, tile: int = DEFAULT_TILE,
-                 max_dist: float | None = None, max_rounds: int = 10_000,
-                 compact_every: int = 4) -> DataFrame:
+                 max_dist: float | None = None, compact_every: int = 4,
+                 goals: DataFrame | None = None, least_cost: float = 0.0) -> DataFrame:
     """Run every search to convergence; returns the state table
     (raster_id, dir, bucket, tr, tc, n, vals) with one row per reached group.
 
@@ -255,12 +318,28 @@ def run_searches(tiles: DataFrame, searches: DataFrame, tile: int = DEFAULT_TILE
     ``max_dist`` stops propagation beyond a cost budget: with positive costs a
     value above the budget can never lead back below it, so every distance
     within the budget is still exact.
+
+    ``goals`` (raster_id, dir, bucket, slot, r, c) names the only cells whose
+    distances and paths are wanted, at least one for every search. They and all
+    least-cost paths to them stay exact; elsewhere the state may hold greater
+    values or none. ``least_cost`` is the least cost of any cell.
     """
     spark = searches.sparkSession
-    relax_fn = _relax_groups(tile, max_dist)
-    msgs = _checkpoint(_seed_rows(searches, tile))
+    relax_fn = _relax_groups(tile, max_dist, least_cost)
+    msgs = _checkpoint(_cell_rows(searches, "src_r", "src_c", tile, "Z"))
     state = None
-    for rnd in range(1, max_rounds + 1):
+    search = ["raster_id", "dir", "bucket"]
+    if goals is not None:
+        sizes = searches.select(*search, "n").distinct()
+        goals = goals.select(*search, "slot", "r", "c").distinct().join(sizes, search)
+        spots = _checkpoint(_cell_rows(goals, "r", "c", tile, "Q"))
+        cell = lambda k: F.col("g")[k]
+        triples = spots.select(*search, "n", "tr", "tc", F.explode(F.transform(
+            F.sequence(F.lit(0), F.size("ints") - 3, F.lit(3)), lambda k: F.slice("ints", k + 1, 3))).alias("g"))
+        limits = _checkpoint(triples.groupBy(*search, "n", "tr", "tc", cell(0).alias("side")).agg(F.array(*[
+            (F.col(at) * tile + of(cell(k))).cast("int") for at, k in (("tr", 1), ("tc", 2)) for of in (F.min, F.max)]).alias("ints"))
+            .select(*search, "n", "side", "ints", F.lit(float("inf")).alias("dist")))
+    for rnd in count(1):
         if msgs.isEmpty():
             break
         active = msgs.select(*GROUP_KEYS).distinct()
@@ -268,17 +347,22 @@ def run_searches(tiles: DataFrame, searches: DataFrame, tile: int = DEFAULT_TILE
             _shape_round(active.join(tiles, TILE_KEYS).withColumn("kind", F.lit("T"))))
         if state is not None:
             inp = inp.unionByName(state.join(active, GROUP_KEYS, "left_semi"))
+        if goals is not None:
+            inp = (inp.unionByName(_shape_round(limits.join(active, search).withColumn("kind", F.lit("G"))))
+                   .unionByName(spots.join(active, GROUP_KEYS, "left_semi")))
         out = _checkpoint(inp.groupBy(*GROUP_KEYS).applyInPandas(relax_fn, _ROUND_SCHEMA))
         fresh = out.where(F.col("kind") == "S")
         if state is None:
             state = fresh
         else:
             state = state.join(fresh.select(*GROUP_KEYS), GROUP_KEYS, "left_anti").unionByName(fresh)
+        if goals is not None:
+            limits = limits.unionByName(out.where(F.col("kind") == "G").select(*limits.columns))
         if rnd % compact_every == 0:
             state = _checkpoint(state)
+            if goals is not None:
+                limits = _checkpoint(limits.groupBy(*search, "n", "side", "ints").agg(F.min("dist").alias("dist")))
         msgs = out.where(F.col("kind") == "M")
-    else:
-        raise RuntimeError(f"shortest-path search did not converge within {max_rounds} rounds")
     if state is None:
         state = spark.createDataFrame([], _ROUND_SCHEMA)
     return _checkpoint(state.select(*GROUP_KEYS, "n", "vals"))
@@ -502,7 +586,7 @@ def _walk_groups(tile: int):
 
 
 def walk_paths(state: DataFrame, tiles: DataFrame, walks: DataFrame,
-               tile: int = DEFAULT_TILE, max_rounds: int = 10_000,
+               tile: int = DEFAULT_TILE,
                walks_per_group: int = DEFAULT_WALKS_PER_GROUP) -> tuple[DataFrame, DataFrame]:
     """Follow links from each walk's cell back to its search's source.
 
@@ -528,9 +612,7 @@ def walk_paths(state: DataFrame, tiles: DataFrame, walks: DataFrame,
     cursors = _checkpoint(cursors)
     fn = _walk_groups(tile)
     outputs = []
-    for _ in range(max_rounds):
-        if cursors.isEmpty():
-            break
+    while not cursors.isEmpty():
         parts = cursors.groupBy(*GROUP_KEYS).agg(
             F.ceil(F.count(F.lit(1)) / F.lit(walks_per_group)).cast("int").alias("_parts"))
         cur = (cursors.join(parts, GROUP_KEYS)
@@ -544,8 +626,6 @@ def walk_paths(state: DataFrame, tiles: DataFrame, walks: DataFrame,
                           .drop("n", "vals", "tvals"))
         outputs.append(out.where(F.col("kind") != "C"))
         cursors = _shape_walk(out.where(F.col("kind") == "C"))
-    else:
-        raise RuntimeError(f"path walk did not finish within {max_rounds} rounds")
     if not outputs:
         empty = walks.sparkSession.createDataFrame([], _WALK_SCHEMA).drop("n", "vals", "tvals")
         outputs = [empty]

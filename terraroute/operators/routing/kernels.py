@@ -14,6 +14,8 @@ is the least such sum whatever the relaxation order.
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 
 # The eight moves as (row step, column step), in order of the neighbour's (r, c).
@@ -76,8 +78,7 @@ def _window(e: np.ndarray):
     return slice(rows[0], rows[-1] + 3), slice(cols[0], cols[-1] + 3)
 
 
-def relax(d: np.ndarray, w: np.ndarray, e: np.ndarray, reverse: bool,
-          max_passes: int = 100_000) -> int:
+def relax(d: np.ndarray, w: np.ndarray, e: np.ndarray, reverse: bool) -> int:
     """Relax the interior of ``d`` in place to a local fixpoint; returns passes.
 
     A pass is four sweeps (down, up, left, right), which together test all
@@ -94,7 +95,7 @@ def relax(d: np.ndarray, w: np.ndarray, e: np.ndarray, reverse: bool,
     wt, wdt = w.T, wd.T
     mt = mask.T if mask is not None else None
     live = np.arange(d.shape[0])
-    for passes in range(1, max_passes + 1):
+    for passes in count(1):
         whole = live.size == d.shape[0]
         work = d if whole else d[live]
         workt = work.transpose(0, 2, 1)
@@ -107,7 +108,6 @@ def relax(d: np.ndarray, w: np.ndarray, e: np.ndarray, reverse: bool,
         live = live[ch]
         if not live.size:
             return passes
-    raise RuntimeError("tile relaxation did not converge; are all costs positive?")
 
 
 def pointers(d: np.ndarray, w: np.ndarray, reverse: bool) -> np.ndarray:

@@ -64,10 +64,14 @@ class Context:
     def hub(self) -> Place:
         return hub_place(self.table("depots"), self.hub_id)
 
-    def _shared(self, what: Hashable, build: Callable[[], object]) -> object:
-        """A value built once for this version of the elevation tables."""
+    def _key(self, what: Hashable) -> tuple:
+        """What a value is shared under: it holds for this version of the elevation tables."""
         version = tuple(file_version(self.spark, table_path(self.data_dir, t)) for t in ("terrain_cells", "terrain_meta"))
-        key = (self.spark.sparkContext.applicationId, self.data_dir, self.tile, what, version)
+        return (self.spark.sparkContext.applicationId, self.data_dir, self.tile, what, version)
+
+    def _shared(self, what: Hashable, build: Callable[[], object]) -> object:
+        """A value built once."""
+        key = self._key(what)
         if key not in _SHARED:
             _SHARED[key] = build()
         return _SHARED[key]
@@ -85,7 +89,8 @@ class Context:
         """Routing tiles of raster R only; other rasters' cells are not prepared."""
         def build() -> routing.Surface:
             cells, meta = self._of_raster(self.cells), self._of_raster(self.meta)
-            costs = _checkpoint(terrain.build_costs(cells, meta))
+            known = _SHARED.get(self._key("costs"))
+            costs = self._of_raster(known) if known is not None else _checkpoint(terrain.build_costs(cells, meta))
             return routing.prepare_surface(costs, cells, meta, tile=self.tile, blocked=self.blocked)
         return self._shared(("surface", self.raster.raster_id, self.blocked), build)
 

@@ -3,11 +3,14 @@ lines), read into the same shapes as the operational tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terraroute import schemas
+from terraroute.session import ensure_package_on_workers
 
 
 def _zero_byte_files(spark: SparkSession, path: str) -> list[str]:
@@ -20,7 +23,7 @@ def _zero_byte_files(spark: SparkSession, path: str) -> list[str]:
     empty = []
     for st in statuses:
         if st.isDirectory():
-            it = fs.listFiles(st.getPath(), False)
+            it = fs.listFiles(st.getPath(), True)
             while it.hasNext():
                 f = it.next()
                 name = f.getPath().getName()
@@ -70,6 +73,63 @@ def read_hub_file(spark: SparkSession, path: str) -> DataFrame:
     return df
 
 
+#: What each kind of file holds, and the key of its list.
+_FILES = {
+    "hub": (schemas.PLACE, None),
+    "fleet": (T.StructType([T.StructField("drones", T.ArrayType(schemas.FLEET_DRONE))]), "drones"),
+    "deliveries": (T.StructType([T.StructField("deliveries", T.ArrayType(schemas.DELIVERY))]), "deliveries"),
+}
+
+
+def _complete(value: Column, kind: T.DataType) -> Column:
+    """Whether a value lacks no field at any depth."""
+    present = value.isNotNull()
+    for field in kind.fields if isinstance(kind, T.StructType) else []:
+        present = present & _complete(value[field.name], field.dataType)
+    return present
+
+
+def import_json_files(spark: SparkSession, folders: dict[str, str], store: str, name_column: str | None = None) -> DataFrame:
+    """Load hub, fleet and delivery files into tables and report what each file held.
+
+    ``folders`` gives a path per kind ('hub', 'fleet', 'deliveries'); each file
+    is one JSON object. Files are called by their name, or by the partition
+    column ``name_column`` when the folder has one. The tables ``store``/<kind>
+    keep the file and, for lists, the position from 0.
+
+    One row per file: ``status`` is 'unreadable' (not such an object), 'no_list'
+    (its list's key is absent), 'no_coordinates' (a hub without lat or lon) or
+    'ok', which an empty list is too; ``records`` counts what it lists, and
+    ``complete`` those that lack no field. A file without any bytes is an error.
+    """
+    ensure_package_on_workers(spark)
+    reports = []
+    for kind, path in folders.items():
+        require_content(spark, path)
+        schema, key = _FILES[kind]
+        columns = f"value string, `{name_column}` string" if name_column else "value string"
+        texts = spark.read.schema(columns).text(path, wholetext=True)
+        name = F.col(name_column) if name_column else F.col("_metadata.file_name")
+        parsed = F.from_json("value", T.StructType([*schema.fields, T.StructField("_broken", T.StringType())]),
+                             {"columnNameOfCorruptRecord": "_broken"})
+        found = texts.select(name.alias("file"), parsed.alias("found"))
+        broken = F.col("found._broken").isNotNull()
+        if key:
+            listed, whole = F.col("found")[key], partial(_complete, kind=schema[key].dataType.elementType)
+            status = F.when(listed.isNull(), "no_list")
+            records, complete = F.size(listed), F.size(F.filter(listed, lambda record: whole(record)))
+            rows = found.where(~broken).select("file", F.posexplode(listed).alias("pos", "record")).select("file", "pos", "record.*")
+        else:
+            status = F.when(F.col("found.lat").isNull() | F.col("found.lon").isNull(), "no_coordinates")
+            records, complete = F.lit(1), _complete(F.col("found"), schema).cast("int")
+            rows = found.where(~broken).select("file", *[F.col("found")[f] for f in schema.names])
+        rows.write.parquet(f"{store.rstrip('/')}/{kind}")
+        count = lambda n: F.when(broken, 0).otherwise(F.greatest(n, F.lit(0))).cast("long")
+        reports.append(found.select(F.lit(kind).alias("kind"), "file", F.when(broken, "unreadable").otherwise(F.coalesce(status, F.lit("ok"))).alias("status"),
+                                    count(records).alias("records"), count(complete).alias("complete")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def deliveries_scan(manifests: DataFrame) -> DataFrame:
     """One row per listed delivery with its position from 0; null and empty
     lists give no rows, null members are kept."""

@@ -186,3 +186,16 @@ def test_split_walk_groups_give_the_same_paths(spark):
     assert sorted(whole[0].collect()) == sorted(split[0].collect())
     assert sorted(whole[1].collect()) == sorted(split[1].collect())
     assert len(whole[1].select("route_id").distinct().collect()) == len(reqs)
+
+
+def test_short_legs_touch_only_near_tiles(spark):
+    draw = random.Random(3)
+    grid = np.array([[draw.choice([1, 2, 3]) for _ in range(80)] for _ in range(12)], float)
+    s = surface(spark, grid, tile=4)
+    asked = spark.createDataFrame([("g", 1, 5, 2, 9), ("g", 9, 2, 10, 3), ("g", 6, 70, 2, 75), ("g", 6, 70, 11, 66)],
+                                  "raster_id string, start_r int, start_c int, goal_r int, goal_c int")
+    state, costs = api._search(asked, s, bucket_size=1)
+    for r in costs.collect():
+        assert r["dist"] == pytest.approx(dijkstra(grid, grid > 0, (r["start_r"], r["start_c"]))[r["goal_r"], r["goal_c"]])
+    # The raster has 60 tiles, which every search would reach without a goal.
+    assert max(r["count"] for r in state.groupBy("bucket", "dir").count().collect()) <= 15

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_root
 from terraroute import schemas
 from terraroute.operators import orders as O
 from terraroute.plans import jobs
@@ -100,3 +101,39 @@ def test_json_files_as_users_keep_them(spark, tmp_path):
     assert files.read_hub_file(spark, str(tmp_path / "hub.json")).first()["lon"] == 2.5
     scanned = files.deliveries_scan(files.read_delivery_files(spark, str(tmp_path / "deliveries.json"))).first()
     assert scanned["dropoff"]["name"] == "q"
+
+
+def test_imported_json_files_report_what_they_held(spark, tmp_path):
+    drone = '{"id": "d1", "model": " M ", "speed_mps": 12, "capacity_kg": 2.5, "range_km": 8}'
+    place = '{"name": "p", "lat": 1, "lon": 2}'
+    held = {
+        "hub": {"whole": place, "lost": '{"name": "H", "lat": 1.5}', "nameless": '{"lat": 1, "lon": 2}'},
+        "fleet": {"two": f'{{"drones": [\n{drone}, null, {{"id": "d2"}}]}}', "none": '{"drones": []}', "other": '{"drone": [1]}', "torn": '{"drones": [{'},
+        "deliveries": {"one": f'{{"deliveries": [{{"pickup": {place}, "dropoff": {place}}}, {{"pickup": {place}}}]}}', "absent": "{}"},
+    }
+    for kind, named in held.items():
+        (tmp_path / kind).mkdir()
+        for name, text in named.items():
+            (tmp_path / kind / f"{name}.json").write_text(text)
+    folders = {kind: str(tmp_path / kind) for kind in held}
+    store = scratch_path(spark, "imported")
+    got = {tuple(r) for r in files.import_json_files(spark, folders, store).collect()}
+    assert got == {
+        ("hub", "whole.json", "ok", 1, 1), ("hub", "lost.json", "no_coordinates", 1, 0), ("hub", "nameless.json", "ok", 1, 0),
+        ("fleet", "two.json", "ok", 3, 1), ("fleet", "none.json", "ok", 0, 0), ("fleet", "other.json", "no_list", 0, 0),
+        ("fleet", "torn.json", "unreadable", 0, 0),
+        ("deliveries", "one.json", "ok", 2, 1), ("deliveries", "absent.json", "no_list", 0, 0)}
+    fleet = spark.read.parquet(f"{store}/fleet").orderBy("pos").collect()
+    assert [(r["pos"], r["id"]) for r in fleet] == [(0, "d1"), (1, None), (2, "d2")] and fleet[0]["model"] == " M "
+    for kind in ("hub", "deliveries"):
+        (tmp_path / kind / "empty.json").touch()
+        with pytest.raises(ValueError, match="empty file"):
+            files.import_json_files(spark, {kind: str(tmp_path / kind)}, scratch_path(spark, "imported"))
+        (tmp_path / kind / "empty.json").write_text("{}")
+
+
+def test_created_tables_hold_one_load_each(spark):
+    data = f"{data_root()}/sf0.001"
+    for _ in range(2):
+        rows = {r["table"]: r["rows"] for r in Q.create_operational_tables(spark, data).collect()}
+        assert rows == {t: spark.read.parquet(f"{data}/{t}.parquet").count() for t in rows} and len(rows) == 3
