@@ -153,14 +153,8 @@ def _axis_pairs(pos: Column, size: Column, prefix: str) -> Column:
     return F.filter(pairs, keep).alias(prefix)
 
 
-def terrain_slope(cells: DataFrame, meta: DataFrame) -> DataFrame:
-    """Unscaled 3x3 Sobel gradients with edge cells repeated, and their length.
-
-    For offsets i, j in -1..1: gx = sum z(r+i, c+j) * j * (2 - |i|) and
-    gy = sum z(r+i, c+j) * i * (2 - |j|). When any of the nine inputs is missing
-    (absent, NaN or nodata) gx and gy are NULL and the slope is 0, so unknown
-    ground counts as flat. One row per cell of the raster grid.
-    """
+def _gradients(cells: DataFrame, meta: DataFrame) -> DataFrame:
+    """(KEY, gx, gy) of every cell that at least one stored cell is next to."""
     m = meta.select("raster_id", "height", "width")
     z = (mask_nodata(cells, meta).join(m, "raster_id")
          .where((F.col("r") >= 0) & (F.col("r") < F.col("height"))
@@ -183,14 +177,48 @@ def terrain_slope(cells: DataFrame, meta: DataFrame) -> DataFrame:
     sums = contrib.groupBy(*KEY).agg(F.sum("wx").alias("sx"), F.sum("wy").alias("sy"),
                                      F.count("wx").alias("n"))
     full = F.col("n") == 9
-    grad = sums.select(*KEY, F.when(full, F.col("sx")).alias("gx"),
+    return sums.select(*KEY, F.when(full, F.col("sx")).alias("gx"),
                        F.when(full, F.col("sy")).alias("gy"))
-    out = raster_grid(meta).join(grad, KEY, "left")
+
+
+def _slopes(grid: DataFrame, gradients: DataFrame) -> DataFrame:
+    """Gradients and slope of the cells in ``grid``."""
+    out = grid.join(gradients, KEY, "left")
     slope = F.coalesce(F.sqrt(F.col("gx") * F.col("gx") + F.col("gy") * F.col("gy")), F.lit(0.0))
     return out.select(F.col("raster_id"), F.col("r").cast("int").alias("r"),
                       F.col("c").cast("int").alias("c"), "gx", "gy", slope.alias("slope"))
 
 
+def terrain_slope(cells: DataFrame, meta: DataFrame) -> DataFrame:
+    """Unscaled 3x3 Sobel gradients with edge cells repeated, and their length.
+
+    For offsets i, j in -1..1: gx = sum z(r+i, c+j) * j * (2 - |i|) and
+    gy = sum z(r+i, c+j) * i * (2 - |j|). When any of the nine inputs is missing
+    (absent, NaN or nodata) gx and gy are NULL and the slope is 0, so unknown
+    ground counts as flat. One row per cell of the raster grid.
+    """
+    return _slopes(raster_grid(meta), _gradients(cells, meta))
+
+
+def with_neighbours(cells: DataFrame, meta: DataFrame) -> DataFrame:
+    """The given cells and the up to eight cells around each, inside their raster, once each."""
+    steps = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+    near = cells.select(*KEY).withColumn("step", F.explode(steps)).select(
+        "raster_id", (F.col("r") + F.col("step.a")).alias("r"), (F.col("c") + F.col("step.b")).alias("c")).distinct()
+    return (near.join(meta.select("raster_id", "height", "width"), "raster_id")
+            .where(in_raster(F.col("r"), F.col("c"), F.col("height"), F.col("width"))).select(*KEY))
+
+
+def renewed_slopes(cells: DataFrame, meta: DataFrame, changed: DataFrame) -> DataFrame:
+    """Slopes of the ``changed`` cells and their neighbours, the only ones that a new elevation can alter.
+
+    Only elevations that these slopes depend on are read into the stencil.
+    """
+    touched = with_neighbours(changed, meta)
+    needed = cells.join(with_neighbours(touched, meta), KEY, "left_semi")
+    return _slopes(touched, _gradients(needed, meta)).select(*KEY, "slope")
+
+
 def cost_surface(slopes: DataFrame, meta: DataFrame) -> DataFrame:
     """Scale slopes to costs 1..10 against the steepest cell of each raster.
 

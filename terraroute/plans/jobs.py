@@ -89,18 +89,40 @@ def append_log_rows(spark: SparkSession, rows: DataFrame, log_path: str) -> Data
     return prepared
 
 
-def append_new_legs(spark: SparkSession, rows: DataFrame, log_path: str) -> DataFrame:
-    """Append legs whose flight_id is not yet in the log; returns those rows."""
-    prepared = _checkpoint(L.prepare_log_rows(rows))
-    try:
-        existing = _read(spark, log_path, schemas.DELIVERY_LOGS).select("flight_id")
-        fresh = _checkpoint(prepared.join(existing, "flight_id", "left_anti"))
-    except Exception as exc:  # the log does not exist yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        fresh = prepared
-    write_partitioned(fresh, log_path, "log_date", mode="append")
-    return fresh
+def append_new_legs(rows: DataFrame, log_path: str) -> None:
+    """Append log rows whose flight_id the log does not hold yet on their dates, the only ones that are read."""
+    spark = rows.sparkSession
+    if rewrites.TableFolder(spark, log_path).exists(log_path):
+        dates = [r[0] for r in rows.select("log_date").distinct().toLocalIterator()]
+        held = _read(spark, log_path, schemas.DELIVERY_LOGS).where(F.col("log_date").isin(dates)).select("flight_id")
+        rows = _checkpoint(rows.join(held, "flight_id", "left_anti"))
+    write_partitioned(rows, log_path, "log_date", mode="append")
+
+
+def deliver(legs: DataFrame, orders_path: str, log_path: str) -> None:
+    """Log the legs of delivered orders (order_id and the log's columns) and note these orders as delivered.
+
+    The legs are first written to ``<orders>.flights/<run>``. If a run stops
+    after that, ``finish_deliveries`` completes it, so no order flies twice.
+    """
+    table, run = rewrites.TableFolder(legs.sparkSession, f"{orders_path.rstrip('/')}.flights"), uuid.uuid4().hex[:12]
+    planned = f"{table.path}/{run}"
+    legs.write.parquet(planned)
+    legs = _read(legs.sparkSession, planned, legs.schema)
+    write_partitioned(legs.select(*schemas.LOG_COLUMNS), log_path, "log_date", mode="append")
+    record_delivered(legs.select("order_id").distinct(), orders_path)
+    table.remove_own(planned)
+
+
+def finish_deliveries(spark: SparkSession, orders_path: str, log_path: str) -> None:
+    """Complete deliveries that stopped between planning their legs and noting their orders."""
+    table = rewrites.TableFolder(spark, f"{orders_path.rstrip('/')}.flights")
+    for run in table.names(f"{table.path}/*"):
+        if table.exists(f"{table.path}/{run}/_SUCCESS") and not table.exists(f"{table.path}.run-{run}.done"):
+            legs = spark.read.parquet(f"{table.path}/{run}")
+            append_new_legs(legs.select(*schemas.LOG_COLUMNS), log_path)
+            record_delivered(legs.select("order_id").distinct(), orders_path)
+            table.note(run, "done", [])
 
 
 def delivered_path(orders_path: str) -> str:
