@@ -1,48 +1,79 @@
-"""Exact token counts of whole texts and of all their prefixes.
-
-The tokenizer never joins what lies on either side of a word start, so the count
-of a text is the sum over its words, and the running sum is the exact count of
-every prefix that ends with a word. A prefix that ends inside a word adds the
-count of that part. Truncation and budget questions need no second encoding.
+"""Exact token counts of texts and of every prefix of them.
+
+The table of a text says for each character by how much it changes the number of
+tokens of the text up to there. Any truncation or budget question is answered
+from it, without encoding again.
+
+Inside a word, the table comes from dynamic programming over prefixes. A prefix
+ends in exactly one token: the one that, put after the tokens of the shorter
+prefix before it, would not have been merged across that border. So the count
+of a prefix is one more than that of the shorter one. The tokenizer never joins
+what lies on either side of a word start, so a text's table is made of the
+tables of its words.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
-from collections.abc import Iterator
-from itertools import accumulate
+from functools import cache, lru_cache
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from terraroute.session import ensure_package_on_workers
 
-REMEMBERED = 500_000  # words
-RUN = 500  # texts whose new words are counted together
+REMEMBERED = 300_000  # words
+PAIRS = 1 << 20  # token pairs remembered
 _BLANK = "▁"  # how the tokenizer writes a blank
 _PIECE = re.compile(f"{_BLANK}*[^{_BLANK}]+|{_BLANK}+")
 
 
 class PrefixCounter:
-    """Token counts by a SentencePiece model whose pieces have blanks only at their start."""
+    """Prefix tables by a SentencePiece BPE model whose pieces have blanks only at their start."""
 
     def __init__(self, model_file: str):
         from sentencepiece import SentencePieceProcessor
-        self.model = SentencePieceProcessor(model_file=model_file)
-        if any(_BLANK in self.model.id_to_piece(k).lstrip(_BLANK) for k in range(self.model.get_piece_size())):
+        self.model = model = SentencePieceProcessor(model_file=model_file)
+        special = lambda k: model.is_control(k) or model.is_unknown(k) or model.is_byte(k)
+        self.scores = {model.id_to_piece(k): model.get_score(k) for k in range(model.get_piece_size()) if not special(k)}
+        if any(_BLANK in piece.lstrip(_BLANK) for piece in self.scores):
             raise ValueError("the model has pieces that go on after a blank")
-        self.longest = max(len(self.model.id_to_piece(k)) for k in range(self.model.get_piece_size()))
-        self.known: dict[str, int] = {"": 1}
-
-    def learn(self, words: set[str]) -> None:
-        """Count the tokens of words not known yet, each with one blank before it, in one call."""
-        if len(self.known) > REMEMBERED:
-            self.known = {"": 1}
-        new = [w for w in words if w not in self.known]
-        self.known.update(zip(new, map(len, self.model.encode(new, num_threads=1)), strict=True))
+        self.longest = max(map(len, self.scores))
+        self.known: dict[str, bytes] = {}
+        self.apart = lru_cache(PAIRS)(lambda before, token: self.merged(before + token) == ([before, token] if before else [token]))
+
+    def merged(self, text: str) -> list[str]:
+        """Pieces of a short text: neighbours are joined, highest score first, then leftmost."""
+        parts = list(text)
+        while True:
+            pairs = [(-self.scores[both], k) for k in range(len(parts) - 1) if (both := parts[k] + parts[k + 1]) in self.scores]
+            if not pairs:
+                return parts
+            _, k = min(pairs)
+            parts[k:k + 2] = [parts[k] + parts[k + 1]]
+
+    def word_table(self, word: str) -> bytes:
+        """Changes of the token count by the blank before a word and by each of its characters."""
+        found = self.known.get(word)
+        if found is None:
+            text = _BLANK + word
+            last, counts = [""], [0]  # of each prefix; characters without a piece merge with nothing
+            for end in range(1, len(text) + 1):
+                for start in range(max(0, end - self.longest), end):
+                    token = text[start:end]
+                    if token in self.scores and self.apart(last[start], token):
+                        last.append(token)
+                        counts.append(counts[start] + 1)
+                        break
+                else:
+                    last.append("")
+                    counts.append(counts[-1] + len(text[end - 1].encode()))
+            if len(self.known) >= REMEMBERED:
+                self.known.clear()
+            found = self.known[word] = np.diff(counts).astype(np.int8).tobytes()
+        return found
 
     @staticmethod
     def words(text: str) -> list[str]:
@@ -56,61 +87,62 @@ class PrefixCounter:
             return text.split(" ")
         return [p[1:] for p in _PIECE.findall(_BLANK + text.replace(" ", _BLANK))]
 
-    def prefixes(self, words: list[str]) -> tuple[list[int], list[int]]:
-        """Where each of a text's words ends, and the tokens up to there. The words must be known."""
-        ends = list(accumulate((len(w) + 1 for w in words), initial=-1))[1:]
-        return ends, list(accumulate(map(self.known.__getitem__, words)))
+    def table(self, text: str) -> bytes:
+        """Changes of the token count by each character of a text, as signed bytes."""
+        changes = bytearray().join(map(self.word_table, self.words(text)))
+        if changes:
+            # The blank before the first word is not in the text; its token counts with the first character.
+            changes[1] = (changes[0] + changes[1]) % 256
+        return bytes(changes[1:])
 
-    def longest_prefix(self, text: str, budget: int, table: tuple[list[int], list[int]]) -> int:
-        """Characters of the longest prefix that has at most ``budget`` tokens, given its prefix table.
 
-        Inside the word that goes over the budget, cuts up to two pieces' length
-        beyond the last token that fits are tried.
-        """
-        ends, counts = table
-        k = bisect_right(counts, budget)
-        if k == len(ends):
-            return len(text)
-        start, left = (ends[k - 1] + 1, budget - counts[k - 1]) if k else (0, budget)
-        word = text[start:ends[k]]
-        # The first tokens of the word end at a prefix that has just these tokens. A cut a
-        # little further on may change the last ones and still fit.
-        pieces = self.model.encode(word[:left * self.longest + 1], return_type="proto").pieces
-        sure = pieces[left - 1].end if 0 < left <= len(pieces) else 0  # in UTF-8 bytes
-        sure = len(word.encode()[:sure].decode(errors="ignore"))
-        further = [word[:n] for n in range(sure, min(len(word), sure + 2 * self.longest) + 1) if n or k]
-        fits = [len(part) for part, tokens in zip(further, self.model.encode(further, num_threads=1), strict=True)
-                if (len(tokens) if part else 1) <= left]
-        return start + max(fits) if fits else max(0, start - 1)
-
-
-_COUNTS = "n_tokens long, fitting_chars long"
-
-
-def count_tokens(docs: DataFrame, model_file: str, budget: int, text_col: str = "text",
-                 into: str = "tokens") -> DataFrame:
-    """``docs`` with a struct column ``into``: n_tokens, and fitting_chars.
-
-    ``fitting_chars`` is the length in code points of the longest prefix within
-    the budget. No begin or end tokens are added, and special strings in a text
-    are ordinary text. Null and empty texts have no tokens. The model file must
-    be readable under the same path by every worker; a column that already has
-    the name is replaced.
+@cache
+def _counter(model_file: str) -> PrefixCounter:
+    """The counter of this worker, which keeps what it has learnt from one task to the next."""
+    return PrefixCounter(model_file)
+
+
+def counts_from(table: bytes) -> np.ndarray:
+    """Tokens of each prefix of a text, the first of one character, from the text's table."""
+    return np.frombuffer(table, np.int8).cumsum(dtype=np.int64)
+
+
+def prefix_table(text: Column, model_file: str) -> Column:
+    """The table of a text: a binary with one signed byte per code point.
+
+    No begin or end tokens are counted, and special strings in a text are
+    ordinary text. The table of a null or empty text is empty. The model file
+    must be readable under the same path by every worker.
     """
-    ensure_package_on_workers(docs.sparkSession)
+    def tables(texts: pd.Series) -> pd.Series:
+        counter = _counter(model_file)
+        return pd.Series([counter.table(text or "") for text in texts], dtype=object)
 
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        counter = PrefixCounter(model_file)
-        for batch in batches:
-            rows = []
-            for k in range(0, len(batch), RUN):
-                texts = [t or "" for t in batch[k:k + RUN]]
-                words = [counter.words(t) for t in texts]
-                counter.learn(set().union(*words))
-                for text, each in zip(texts, words, strict=True):
-                    table = counter.prefixes(each)
-                    n = table[1][-1] if each else 0
-                    rows.append((n, len(text) if n <= budget else counter.longest_prefix(text, budget, table)))
-            yield pd.DataFrame(rows, columns=["n_tokens", "fitting_chars"])
-
-    return docs.withColumn(into, F.pandas_udf(count, StructType.fromDDL(_COUNTS))(F.col(text_col)))
+    return F.pandas_udf(tables, "binary")(text)
+
+
+def tokens_within(table: Column, budgets: list[int]) -> Column:
+    """Answers from a text's table: n_tokens, and in ``fitting_chars`` the length in
+    code points of the longest prefix within each budget."""
+    def answers(tables: pd.Series) -> pd.DataFrame:
+        rows = []
+        for each in tables:
+            counts = counts_from(each)
+            # A further character can lower the count, so the last prefix within the budget is meant.
+            fitting = [int(np.flatnonzero(np.r_[0, counts] <= budget)[-1]) for budget in budgets]
+            rows.append((int(counts[-1]) if len(counts) else 0, fitting))
+        return pd.DataFrame(rows, columns=["n_tokens", "fitting_chars"])
+
+    return F.pandas_udf(answers, "n_tokens long, fitting_chars array<long>")(table)
+
+
+def count_tokens(docs: DataFrame, model_file: str, budget: int, text_col: str = "text", into: str = "tokens") -> DataFrame:
+    """``docs`` with a struct column ``into``: n_tokens, and fitting_chars for one budget of 0 or more tokens.
+
+    A column that already has the name is replaced. See ``prefix_table`` for
+    what is counted, and keep its table to answer further questions later.
+    """
+    ensure_package_on_workers(docs.sparkSession)
+    found = tokens_within(prefix_table(F.col(text_col), model_file), [budget])
+    return docs.withColumn(into, found).withColumn(into, F.struct(
+        F.col(into)["n_tokens"].alias("n_tokens"), F.col(into)["fitting_chars"][0].alias("fitting_chars")))

@@ -185,14 +185,24 @@ def test_sizes_and_checksums_come_from_sharded_documents(spark, monkeypatch):
 def test_token_counts_of_every_prefix():
     counter = token_counts.PrefixCounter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     rng = random.Random(5)
-    for _ in range(300):
-        text = "".join(rng.choice(" \n▁abé1🙂<s>") for _ in range(rng.randint(0, 25)))
-        each = counter.words(text)
-        counter.learn(set(each))
-        table = counter.prefixes(each)
-        assert (table[1] or [0])[-1] == len(counter.model.encode(text))
-        fits = max(k for k in range(len(text) + 1) if len(counter.model.encode(text[:k])) <= 4)
-        assert counter.longest_prefix(text, 4, table) == fits if text else fits == 0
+    letters = [" \n▁abé1🙂<s>", "  internationalization", "the of ing梦\x00\u3000ﬁ"]
+    for _ in range(900):
+        text = "".join(rng.choice(rng.choice(letters)) for _ in range(rng.randint(0, 25)))
+        counts = token_counts.counts_from(counter.table(text)).tolist()
+        assert counts == [len(counter.model.encode(text[:k])) for k in range(1, len(text) + 1)]
+
+
+def test_one_table_answers_several_budgets(spark):
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encode = token_counts.PrefixCounter(model).model.encode
+    texts = {1: "International organizations  internationalize, é🙂 ", 2: "", 3: None, 4: " ", 5: "abc"}
+    stored = docs(spark, [(k, t, "s") for k, t in texts.items()]).withColumn("table", token_counts.prefix_table(F.col("text"), model)).cache()
+    budgets = [0, 1, 3, 7, 100]
+    for r in stored.withColumn("found", token_counts.tokens_within(F.col("table"), budgets)).collect():
+        text = texts[r["doc_id"]] or ""
+        assert r["found"]["n_tokens"] == len(encode(text)) and len(r["table"]) == len(text)
+        assert r["found"]["fitting_chars"] == [max(k for k in range(len(text) + 1) if len(encode(text[:k])) <= b) for b in budgets]
+    assert token_counts.count_tokens(stored.limit(0), model, 5).count() == 0
 
 
 def test_token_counts_while_memory_is_emptied(spark, monkeypatch):
