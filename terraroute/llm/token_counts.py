@@ -15,7 +15,7 @@ tables of its words.
 from __future__ import annotations
 
 import re
-from functools import cache, lru_cache
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from terraroute.session import ensure_package_on_workers
 
-REMEMBERED = 300_000  # words
-PAIRS = 1 << 20  # token pairs remembered
+REMEMBERED = 500_000  # words, and pairs of tokens
+RUN = 1_000  # texts whose new words are learnt together
 _BLANK = "▁"  # how the tokenizer writes a blank
 _PIECE = re.compile(f"{_BLANK}*[^{_BLANK}]+|{_BLANK}+")
 
@@ -40,9 +40,14 @@ class PrefixCounter:
         self.scores = {model.id_to_piece(k): model.get_score(k) for k in range(model.get_piece_size()) if not special(k)}
         if any(_BLANK in piece.lstrip(_BLANK) for piece in self.scores):
             raise ValueError("the model has pieces that go on after a blank")
-        self.longest = max(map(len, self.scores))
+        self.ends: dict = {}  # pieces read from their last character; '' leads to the piece
+        for piece in self.scores:
+            node = self.ends
+            for letter in reversed(piece):
+                node = node.setdefault(letter, {})
+            node[""] = piece
         self.known: dict[str, bytes] = {}
-        self.apart = lru_cache(PAIRS)(lambda before, token: self.merged(before + token) == ([before, token] if before else [token]))
+        self.apart: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """Pieces of a short text: neighbours are joined, highest score first, then leftmost."""
@@ -54,26 +59,49 @@ class PrefixCounter:
             _, k = min(pairs)
             parts[k:k + 2] = [parts[k] + parts[k + 1]]
 
-    def word_table(self, word: str) -> bytes:
-        """Changes of the token count by the blank before a word and by each of its characters."""
-        found = self.known.get(word)
-        if found is None:
+    def follows(self, before: str, token: str) -> bool:
+        """Whether a token stays as it is after another one, or at the start of a word after ''."""
+        return self.merged(before + token) == ([before, token] if before else [token])
+
+    def learn(self, words: set[str]) -> None:
+        """Keep the tables of new words: changes of the token count by the blank before a word and by each character.
+
+        Words are taken in order, so that each goes on from the beginning it shares with the one before it.
+        """
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
+        if len(self.apart) >= REMEMBERED:
+            self.apart.clear()
+        ends, apart = self.ends, self.apart
+        before, last, counts, changes = "", [""], [0], bytearray()  # last tokens; characters without a piece merge with nothing
+        for word in sorted(words - self.known.keys()):
             text = _BLANK + word
-            last, counts = [""], [0]  # of each prefix; characters without a piece merge with nothing
-            for end in range(1, len(text) + 1):
-                for start in range(max(0, end - self.longest), end):
-                    token = text[start:end]
-                    if token in self.scores and self.apart(last[start], token):
-                        last.append(token)
-                        counts.append(counts[start] + 1)
-                        break
+            shared, most = 0, min(len(before), len(text))
+            while shared < most and before[shared] == text[shared]:
+                shared += 1
+            del last[shared + 1:], counts[shared + 1:], changes[shared:]
+            for end in range(shared + 1, len(text) + 1):
+                node, start = ends, end
+                while start:
+                    start -= 1
+                    node = node.get(text[start])
+                    if node is None:
+                        start = 0
+                    elif "" in node:
+                        pair = last[start], node[""]
+                        fits = apart.get(pair)
+                        if fits is None:
+                            fits = apart[pair] = self.follows(*pair)
+                        if fits:
+                            last.append(pair[1])
+                            counts.append(counts[start] + 1)
+                            break
                 else:
                     last.append("")
                     counts.append(counts[-1] + len(text[end - 1].encode()))
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            found = self.known[word] = np.diff(counts).astype(np.int8).tobytes()
-        return found
+                changes.append((counts[-1] - counts[-2]) % 256)
+            self.known[word] = bytes(changes)
+            before = text
 
     @staticmethod
     def words(text: str) -> list[str]:
@@ -87,13 +115,18 @@ class PrefixCounter:
             return text.split(" ")
         return [p[1:] for p in _PIECE.findall(_BLANK + text.replace(" ", _BLANK))]
 
-    def table(self, text: str) -> bytes:
-        """Changes of the token count by each character of a text, as signed bytes."""
-        changes = bytearray().join(map(self.word_table, self.words(text)))
-        if changes:
-            # The blank before the first word is not in the text; its token counts with the first character.
-            changes[1] = (changes[0] + changes[1]) % 256
-        return bytes(changes[1:])
+    def tables(self, texts: list[str]) -> list[bytes]:
+        """Changes of the token count by each character of each text, as signed bytes."""
+        words = [self.words(text) for text in texts]
+        self.learn(set().union(*words))
+        found = []
+        for each in words:
+            changes = bytearray(b"".join(map(self.known.__getitem__, each)))
+            if changes:
+                # The blank before the first word is not in the text; its token counts with the first character.
+                changes[1] = (changes[0] + changes[1]) % 256
+            found.append(bytes(changes[1:]))
+        return found
 
 
 @cache
@@ -116,7 +149,8 @@ def prefix_table(text: Column, model_file: str) -> Column:
     """
     def tables(texts: pd.Series) -> pd.Series:
         counter = _counter(model_file)
-        return pd.Series([counter.table(text or "") for text in texts], dtype=object)
+        parts = ([text or "" for text in texts[k:k + RUN]] for k in range(0, len(texts), RUN))
+        return pd.Series([table for part in parts for table in counter.tables(part)], dtype=object)
 
     return F.pandas_udf(tables, "binary")(text)
 

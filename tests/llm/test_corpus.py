@@ -186,9 +186,9 @@ def test_token_counts_of_every_prefix():
     counter = token_counts.PrefixCounter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     rng = random.Random(5)
     letters = [" \n▁abé1🙂<s>", "  internationalization", "the of ing梦\x00\u3000ﬁ"]
-    for _ in range(900):
-        text = "".join(rng.choice(rng.choice(letters)) for _ in range(rng.randint(0, 25)))
-        counts = token_counts.counts_from(counter.table(text)).tolist()
+    texts = ["".join(rng.choice(rng.choice(letters)) for _ in range(rng.randint(0, 25))) for _ in range(900)]
+    for text, table in zip(texts, counter.tables(texts), strict=True):
+        counts = token_counts.counts_from(table).tolist()
         assert counts == [len(counter.model.encode(text[:k])) for k in range(1, len(text) + 1)]
 
 
