@@ -184,6 +184,19 @@ def compare_blocking_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "dearer", safe_ratio(F.col("flat_cost"), F.col("barrier_cost")))
 
 
+def fleet_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day that every drone spends in the air, by its legs' great-circle flight times.
+
+    Only legs that start and end on some raster count; the others have broken coordinates.
+    """
+    meta = read_table(spark, data_dir, "terrain_meta")
+    legs = _checkpoint(L.dedupe_leg_log(read_table(spark, data_dir, "delivery_logs")))
+    seconds = L.leg_metrics_metres(legs, FL.load_fleet(read_table(spark, data_dir, "barn_manifests"))).where("seconds > 0 AND NOT isnan(seconds)")
+    on = O.rasters_containing(legs, meta, "start_lat", "start_lon", "starts", "flight_id")
+    on = O.rasters_containing(on, meta, "end_lat", "end_lon", "ends", "flight_id").where("starts > 0 AND ends > 0")
+    return L.fleet_utilization(on.select("flight_id", "drone_id", "timestamp").join(seconds.select("flight_id", "seconds"), "flight_id"))
+
+
 def leg_energy_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each drone's range covers its legs, and its whole dispatch, in metres along the routes."""
     c = Context(spark, data_dir)

@@ -616,3 +616,29 @@ SELECT leg_type, log_date, count(*) AS legs, sum(cost) AS total_cost, sum(bound)
        sum(cost) / sum(bound) AS ratio, max(cost / bound) AS max_ratio
 FROM b WHERE bound > 0 GROUP BY leg_type, log_date
 """
+
+# Legs in the air per drone and day; busy time by merging each day's overlapping legs.
+FLEET_UTILIZATION = f"""
+WITH m AS ({LEG_METRICS_METRES}), d AS ({DEDUPE_LEG_LOG}),
+air AS (
+    SELECT m.flight_id, m.drone_id, CAST(d."timestamp" AS DATE) AS first,
+           epoch_us(d."timestamp") % 86400000000 / 1e6 AS a, epoch_us(d."timestamp") % 86400000000 / 1e6 + m.seconds AS b
+    FROM m JOIN d USING (flight_id)
+    WHERE m.seconds > 0 AND NOT isnan(m.seconds)
+      AND EXISTS (SELECT 1 FROM terrain_meta t WHERE floor((d.start_lat - t.y0) / t.dy) BETWEEN 0 AND t.height - 1
+                  AND floor((d.start_lon - t.x0) / t.dx) BETWEEN 0 AND t.width - 1)
+      AND EXISTS (SELECT 1 FROM terrain_meta t WHERE floor((d.end_lat - t.y0) / t.dy) BETWEEN 0 AND t.height - 1
+                  AND floor((d.end_lon - t.x0) / t.dx) BETWEEN 0 AND t.width - 1)
+),
+days AS (
+    SELECT drone_id, first + CAST(k AS INTEGER) AS day, greatest(a, k * 86400) - k * 86400 AS a, least(b, (k + 1) * 86400) - k * 86400 AS b
+    FROM (SELECT *, unnest(range(0, CAST(floor(b / 86400) AS BIGINT) + 1)) AS k FROM air)
+    WHERE least(b, (k + 1) * 86400) > greatest(a, k * 86400)
+),
+seen AS (
+    SELECT *, coalesce(max(b) OVER (PARTITION BY drone_id, day ORDER BY a ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS until FROM days
+)
+SELECT drone_id, day, count(*) AS legs, sum(b - a) AS flown_s,
+       sum(greatest(0, b - greatest(a, until))) AS busy_s, sum(greatest(0, b - greatest(a, until))) / 86400 AS utilization
+FROM seen GROUP BY drone_id, day
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_root
 from terraroute import schemas
+from terraroute.operators import logs as L
 from terraroute.operators import orders as O
 from terraroute.plans import jobs
 from terraroute.plans import queries as Q
@@ -137,3 +138,13 @@ def test_created_tables_hold_one_load_each(spark):
     for _ in range(2):
         rows = {r["table"]: r["rows"] for r in Q.create_operational_tables(spark, data).collect()}
         assert rows == {t: spark.read.parquet(f"{data}/{t}.parquet").count() for t in rows} and len(rows) == 3
+
+
+def test_overlapping_flights_count_once_a_day(spark):
+    at = lambda d, h, m=0: dt.datetime(2026, 3, d, h, m)
+    flights = [("a", at(1, 10), 3000.0), ("a", at(1, 10, 10), 600.0), ("a", at(1, 10, 45), 1800.0), ("a", at(1, 23, 50), 1200.0),
+               ("a", at(2, 0, 5), 86_400.0), ("b", at(1, 23), 3600.0), ("b", at(1, 5), 0.5)]
+    found = L.fleet_utilization(spark.createDataFrame(flights, "drone_id string, timestamp timestamp_ntz, seconds double"))
+    got = {(r["drone_id"], r["day"].day): (r["legs"], r["flown_s"], r["busy_s"]) for r in found.collect()}
+    assert got == {("a", 1): (4, 6000.0, 5100.0), ("a", 2): (2, 600.0 + 86_100, 86_400.0), ("a", 3): (1, 300.0, 300.0), ("b", 1): (2, 3600.5, 3600.5)}
+    assert {r["utilization"] for r in found.where("day = date'2026-03-02' AND drone_id = 'a'").collect()} == {1.0}
