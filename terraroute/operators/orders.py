@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terraroute.functions.geo import cell_col, cell_row, in_raster
 from terraroute.functions.ranking import global_positions
 from terraroute.operators import terrain as T
 from terraroute.functions.text import DEFAULT_DEPOT, depot_or_default, norm_status

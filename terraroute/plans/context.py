@@ -84,14 +84,21 @@ class Context:
         """(raster_id, r, c, slope, cost) of all rasters, materialised once for reuse."""
         return self._shared("costs", lambda: _checkpoint(terrain.build_costs(self.cells, self.meta)))
 
+    @cached_property
+    def raster_costs(self) -> DataFrame:
+        """The costs of raster R only, from those of all rasters if they are there already."""
+        known = _SHARED.get(self._key("costs"))
+        if known is not None:
+            return self._of_raster(known)
+        return self._shared(("costs", self.raster.raster_id), lambda: _checkpoint(
+            terrain.build_costs(self._of_raster(self.cells), self._of_raster(self.meta))))
+
     @cached_property
     def surface(self) -> routing.Surface:
         """Routing tiles of raster R only; other rasters' cells are not prepared."""
         def build() -> routing.Surface:
             cells, meta = self._of_raster(self.cells), self._of_raster(self.meta)
-            known = _SHARED.get(self._key("costs"))
-            costs = self._of_raster(known) if known is not None else _checkpoint(terrain.build_costs(cells, meta))
-            return routing.prepare_surface(costs, cells, meta, tile=self.tile, blocked=self.blocked)
+            return routing.prepare_surface(self.raster_costs, cells, meta, tile=self.tile, blocked=self.blocked)
         return self._shared(("surface", self.raster.raster_id, self.blocked), build)
 
     @cached_property

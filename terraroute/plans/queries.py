@@ -310,7 +310,7 @@ def route_cost_lower_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     r = c.raster
     ok = reqs.where(r.inside(F.col("start_r"), F.col("start_c"))
                     & r.inside(F.col("goal_r"), F.col("goal_c")))
-    min_cost = c.costs.where(F.col("raster_id") == r.raster_id).agg(F.min("cost")).first()[0]
+    min_cost = c.raster_costs.agg(F.min("cost")).first()[0]
     return ok.select("route_id", octile_bound(F.col("goal_r") - F.col("start_r"),
                                               F.col("goal_c") - F.col("start_c"),
                                               F.lit(min_cost)).alias("bound"))

@@ -158,7 +158,7 @@ def search_bound_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     c = Context(spark, data_dir)
     legs, requests = pending_leg_requests(c)
     routes, _ = routing.route_requests(requests, c.surface)
-    least = c.costs.where(F.col("raster_id") == c.raster.raster_id).agg(F.min("cost")).first()[0]
+    least = c.raster_costs.agg(F.min("cost")).first()[0]
     bound = octile_bound(F.col("goal_r") - F.col("start_r"), F.col("goal_c") - F.col("start_c"), F.lit(least))
     return (routes.where("status = 'ok'").join(legs.select("route_id", "leg_number"), "route_id")
             .select("route_id", "leg_number", bound.alias("bound"), "cost")
