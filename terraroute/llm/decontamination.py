@@ -8,18 +8,21 @@ a few dictionary lookups whatever the number of items.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from terraroute.llm.common import materialise
 from terraroute.session import ensure_package_on_workers
 
 WINDOW = 13
 WORDS_PER_HIT = 20  # a document is contaminated from one hit word in so many
-BLOCK_BYTES = 32 << 20  # of benchmark text in one automaton
+BLOCK_BYTES = 8 << 20  # of benchmark text in one automaton, which takes about 30 times as much memory
+PIECE_WORDS = 2_000  # windows in one piece of a long item
 
 # Bytes outside words become blanks, A-Z become a-z; letters beyond ASCII stay.
 _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -34,60 +37,85 @@ class ItemAutomaton:
     """Finds the windows of a set of items in sequences of words.
 
     A window is ``window`` consecutive words of an item; an item with fewer
-    words, but not none, is one window.
+    words, but not none, is one window. States are rows of number arrays and
+    all steps between them share one dictionary, which takes about 200 bytes
+    for each word of the items.
     """
 
     def __init__(self, items: list[tuple[str, list[bytes]]], window: int = WINDOW):
         self.window = window
-        self.next: list[dict[bytes, int]] = [{}]
-        self.link, self.length = [-1], [0]
+        self.names = [name for name, _ in items]
+        self.words: dict[bytes, int] = {}
+        self.next: dict[int, int] = {}  # by state << 32 | word
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        # The words that lead on from each state, chained: its last one, and the one before each.
+        self._last, self._word, self._before = array("i", [-1]), array("i"), array("i")
         for _, words in items:
             last = 0
             for w in words:
-                last = self._extend(last, w)
-        # Items by the state that holds their windows; short items by their own state.
-        self.full: dict[int, set[str]] = {}
-        self.short: dict[int, list[tuple[int, str]]] = {}
-        for item, words in items:
+                last = self._extend(last, self.words.setdefault(w, len(self.words)))
+        del self._last, self._word, self._before
+        # The item whose windows a state holds, or all of them where there are more; short items by their own state.
+        self.owner = array("i", [-1]) * len(self.link)
+        self.owners: dict[int, set[int]] = {}
+        self.short: dict[int, list[tuple[int, int]]] = {}
+        for item, (_, words) in enumerate(items):
             state = 0
             for k, w in enumerate(words, 1):
-                state = self.next[state][w]
+                state = self.next[state << 32 | self.words[w]]
                 if k >= window:
-                    self.full.setdefault(self._holding(state, window), set()).add(item)
+                    self._own(self._holding(state, window), item)
             if 0 < len(words) < window:
                 self.short.setdefault(state, []).append((len(words), item))
         # The state itself or its nearest suffix that ends a short item.
-        self.ends = [-1] * len(self.next)
-        for s in sorted(range(1, len(self.next)), key=self.length.__getitem__):
+        self.ends = array("i", [-1]) * len(self.link)
+        for s in np.argsort(np.asarray(self.length), kind="stable")[1:]:
             self.ends[s] = s if s in self.short else self.ends[self.link[s]]
 
-    def _extend(self, last: int, word: bytes) -> int:
+    def _own(self, state: int, item: int) -> None:
+        if self.owner[state] < 0:
+            self.owner[state] = item
+        elif self.owner[state] != item:
+            self.owners.setdefault(state, {self.owner[state]}).add(item)
+
+    def _extend(self, last: int, word: int) -> int:
         """Add a word after the passage of state ``last``; returns the new passage's state."""
-        known = self.next[last].get(word)
+        known = self.next.get(last << 32 | word)
         if known is not None:
             return known if self.length[known] == self.length[last] + 1 else self._split(last, word, known)
-        new = self._state(self.length[last] + 1, {}, 0)
-        while last >= 0 and word not in self.next[last]:
-            self.next[last][word] = new
+        new = self._state(self.length[last] + 1, 0)
+        while last >= 0 and last << 32 | word not in self.next:
+            self._lead(last, word, new)
             last = self.link[last]
         if last >= 0:
-            known = self.next[last][word]
+            known = self.next[last << 32 | word]
             self.link[new] = (known if self.length[known] == self.length[last] + 1
                               else self._split(last, word, known))
         return new
 
-    def _state(self, length: int, following: dict[bytes, int], link: int) -> int:
-        self.next.append(following)
+    def _state(self, length: int, link: int) -> int:
         self.length.append(length)
         self.link.append(link)
-        return len(self.next) - 1
+        self._last.append(-1)
+        return len(self.link) - 1
+
+    def _lead(self, state: int, word: int, to: int) -> None:
+        """Let a word that did not lead on from ``state`` lead to ``to``."""
+        self.next[state << 32 | word] = to
+        self._word.append(word)
+        self._before.append(self._last[state])
+        self._last[state] = len(self._word) - 1
 
-    def _split(self, last: int, word: bytes, known: int) -> int:
+    def _split(self, last: int, word: int, known: int) -> int:
         """Give the shorter passages of state ``known`` a state of their own."""
-        part = self._state(self.length[last] + 1, dict(self.next[known]), self.link[known])
+        part = self._state(self.length[last] + 1, self.link[known])
+        step = self._last[known]
+        while step >= 0:
+            self._lead(part, self._word[step], self.next[known << 32 | self._word[step]])
+            step = self._before[step]
         self.link[known] = part
-        while last >= 0 and self.next[last].get(word) == known:
-            self.next[last][word] = part
+        while last >= 0 and self.next.get(last << 32 | word) == known:
+            self.next[last << 32 | word] = part
             last = self.link[last]
         return part
 
@@ -99,23 +127,26 @@ class ItemAutomaton:
 
     def find(self, words: list[bytes]) -> tuple[list[list[int]], set[str]]:
         """Merged spans [start, end) of words inside any window, and the items they are from."""
-        follow, link, length, ends, window = self.next, self.link, self.length, self.ends, self.window
+        known, follow, link, length, ends, window = self.words, self.next, self.link, self.length, self.ends, self.window
         spans: list[list[int]] = []
-        items: set[str] = set()
+        items: set[int] = set()
         state = size = 0
-        for k, w in enumerate(words, 1):
-            to = follow[state].get(w)
-            while to is None and state:
+        for k, text in enumerate(words, 1):
+            w = known.get(text)
+            if w is None:
+                state = size = 0
+                continue
+            to = follow.get(state << 32 | w)
+            while to is None:  # every known word leads on from the empty passage
                 state = link[state]
                 size = length[state]
-                to = follow[state].get(w)
-            if to is None:
-                continue
+                to = follow.get(state << 32 | w)
             state, size = to, size + 1
             covered = 0
             if size >= window:
                 covered = window
-                items |= self.full[self._holding(state, window)]
+                full = self._holding(state, window)
+                items |= self.owners.get(full) or {self.owner[full]}
             end = ends[state]
             while end > 0:
                 for n, item in self.short.get(end, ()):
@@ -131,7 +162,7 @@ class ItemAutomaton:
                     spans[-1][1] = k
                 else:
                     spans.append([start, k])
-        return spans, items
+        return spans, {self.names[i] for i in items}
 
 
 def _merged(spans: list[list[int]]) -> list[list[int]]:
@@ -147,40 +178,82 @@ def _merged(spans: list[list[int]]) -> list[list[int]]:
 _FOUND = "n_words long, n_hit long, spans array<array<int>>, items array<string>"
 
 
+def item_blocks(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text", window: int = WINDOW,
+                block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
+    """The benchmark as (item, words, block), and the number of blocks.
+
+    Long items are cut into pieces that overlap by all but one word of a
+    window, so that no window is lost, and repeated pieces count once. A hash
+    deals the pieces to blocks of about ``block_bytes``.
+    """
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for item, text in zip(batch["item"], batch["text"], strict=True):
+                words = normalised_words(text)
+                for k in range(0, max(1, len(words) - window + 1) if words else 0, PIECE_WORDS):
+                    rows.append((item, b" ".join(words[k:k + PIECE_WORDS + window - 1])))
+            yield pd.DataFrame(rows, columns=["item", "words"])
+
+    items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"),
+                             F.col(text_col).cast("binary").alias("text"))
+    cut = materialise(items.mapInPandas(pieces, "item string, words binary").distinct(), "items")
+    size = cut.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+    blocks = size // block_bytes + 1
+    return cut.withColumn("block", F.pmod(F.xxhash64("item", "words"), F.lit(blocks))), blocks
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                        item_text_col: str = "text", into: str = "contamination", window: int = WINDOW,
                        block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with a struct column ``into``: n_words, n_hit, spans of words, and the items found.
 
-    The benchmark is read in blocks of about ``block_bytes`` of text, each an
-    automaton that is sent to the executors; documents pass all blocks in one
-    go and never move. Null and empty texts have no words; items without words
-    match nothing; a column that already has the name is replaced.
+    The benchmark is taken in blocks of about ``block_bytes``, each an automaton
+    of its own. A task holds one of them, however large the benchmark is: every
+    block reads the documents by itself, and what the blocks find is put
+    together by document. With a single block no document moves. Null and
+    empty texts have no words; items without words match nothing; a column that
+    already has the name is replaced.
     """
     spark = docs.sparkSession
     ensure_package_on_workers(spark)
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // block_bytes + 1
-    found = F.lit(None).cast(StructType.fromDDL(_FOUND))
-    for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == k).collect()
-        part = spark.sparkContext.broadcast([(r["item"] or "", (r["text"] or "").encode()) for r in rows])
-        found = _finder(part, window)(F.col(text_col).cast("binary"), found)
-    return docs.withColumn(into, found)
+    items, blocks = item_blocks(benchmark, item_col, item_text_col, window, block_bytes)
+
+    def finder(block: int):
+        rows = items.where(F.col("block") == block).select("item", "words").collect()
+        return _finder(spark.sparkContext.broadcast([(r["item"], bytes(r["words"])) for r in rows]), window)
+
+    if blocks == 1:
+        return docs.withColumn(into, finder(0)(F.col(text_col).cast("binary")))
+    number = "number" + "_" * max(len(c) for c in docs.columns)
+    rows = materialise(docs.drop(into).withColumn(number, F.monotonically_increasing_id()), "documents")
+    found = None
+    for block in range(blocks):
+        part = rows.select(number, finder(block).asNondeterministic()(F.col(text_col).cast("binary")).alias("found"))
+        part = part if found is None else part.where("found.n_hit > 0")
+        found = part if found is None else found.unionByName(part)
+    every = found.groupBy(number).agg(
+        F.max("found.n_words").alias("n_words"), F.flatten(F.collect_list("found.spans")).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_list("found.items"))).alias("items"))
+    together = F.pandas_udf(_together, _FOUND)("n_words", "spans", "items")
+    return rows.join(every.select(number, together.alias(into)), number).drop(number)
+
+
+def _together(n_words: pd.Series, spans: pd.Series, items: pd.Series) -> pd.DataFrame:
+    """What several blocks found in each text."""
+    merged = [_merged([list(map(int, s)) for s in found]) for found in spans]
+    return pd.DataFrame({"n_words": n_words, "n_hit": [sum(b - a for a, b in found) for found in merged],
+                         "spans": merged, "items": [sorted(i) for i in items]})
 
 
 def _finder(part, window: int):
-    def find(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
-        automaton = ItemAutomaton([(i, normalised_words(t)) for i, t in part.value], window)
-        for texts, before in batches:
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        automaton = ItemAutomaton([(i, w.split()) for i, w in part.value], window)
+        for texts in batches:
             rows = []
-            for text, old_spans, old_items in zip(texts, before["spans"], before["items"]):
+            for text in texts:
                 words = normalised_words(text)
                 spans, items = automaton.find(words)
-                if old_spans is not None and len(old_spans):
-                    spans = _merged(spans + [list(map(int, s)) for s in old_spans])
-                    items = items | set(old_items)
                 rows.append((len(words), sum(b - a for a, b in spans), spans, sorted(items)))
             yield pd.DataFrame(rows, columns=["n_words", "n_hit", "spans", "items"])
 

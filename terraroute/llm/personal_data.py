@@ -28,8 +28,8 @@ PATTERNS = {
 _IP = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 _NUMBERED = r"(?:\G|(?<!\S))[^\s0-9@]*+[0-9@]\S*+"  # tokens with a digit or an @
 
-PASSES = 3
 CONFIDENCE = 0.5
+LEAST_GAIN = 0.01  # of confidence that is worth another pass
 LEAST_SUPPORT = 5  # different known identifiers that a pattern must introduce
 
 
@@ -103,7 +103,7 @@ def identifiers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     base = [_valid_spans(number, kind) for number, kind in enumerate(PATTERNS)]
     rows = rows.withColumn("base", F.sort_array(F.flatten(F.array(*base))))
     own = lambda s: F.regexp_extract(s["text"], r"^([A-Za-z_]{2,}[=:])", 1)
-    before = lambda s: F.regexp_extract(F.substring(s["before"], -80, 80), r"(\S+)\s+$", 1)
+    before = lambda s: F.regexp_extract(s["before"], r"(?<!\S)(\S++)\s++\z", 1)
     others = F.transform(_placed(F.col("m_token"), F.col("g_token")), lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"),
         F.lower(F.when(own(s) != "", own(s)).otherwise(before(s))).alias("pattern"),
@@ -117,7 +117,8 @@ def learn_contexts(found: DataFrame, docs: DataFrame, text_col: str = "text") ->
 
     ``found`` comes from ``identifiers`` over the same documents. Uses of a
     pattern are counted over all texts, also where no identifier follows. Each
-    pass takes its patterns from all identifiers known by then.
+    pass takes its patterns from all identifiers known by then. Confidence only
+    grows, and passes end when none of it grew by more than ``LEAST_GAIN``.
     """
     edges = materialise(found.select(F.explode("others").alias("o")).select("o.pattern", "o.instance", "o.kind")
                         .where("pattern != ''").groupBy("pattern", "instance")
@@ -132,16 +133,22 @@ def learn_contexts(found: DataFrame, docs: DataFrame, text_col: str = "text") ->
     graph = materialise(edges.join(uses, "pattern"), "graph")
     seed = F.when(F.col("kind").isNotNull(), F.struct(F.lit(1.0).alias("sure"), F.col("kind").alias("kind")))
     known = graph.groupBy("instance").agg(F.max(seed).alias("as")).where("as IS NOT NULL")
-    for _ in range(PASSES):
+    before = None
+    while True:
         patterns = (graph.drop("kind").join(known, "instance").groupBy("pattern")
                     .agg(F.count(F.lit(1)).alias("instances"), F.mode("as.kind", True).alias("main"),
                          F.round(F.sum(F.col("n") * F.col("as.sure")) / F.max("uses"), 9).alias("confidence"))
                     .where((F.col("instances") >= LEAST_SUPPORT) & (F.col("confidence") >= CONFIDENCE)))
         patterns = materialise(patterns.drop("instances"), "patterns")
+        more = patterns if before is None else patterns.join(
+            before.select("pattern", F.col("confidence").alias("was")), "pattern", "left").where(
+            F.col("was").isNull() | (F.col("confidence") > F.col("was") + LEAST_GAIN))
+        if more.isEmpty():
+            return patterns.select("pattern", F.col("main").alias("kind"), "confidence")
+        before = patterns
         learnt = F.when(F.col("main").isNotNull(), F.struct(F.col("confidence").alias("sure"), F.col("main").alias("kind")))
         known = (graph.join(patterns, "pattern", "left").groupBy("instance")
                  .agg(F.max(F.coalesce(seed, learnt)).alias("as")).where("as IS NOT NULL"))
-    return patterns.select("pattern", F.col("main").alias("kind"), "confidence")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -2,22 +2,23 @@
 
 A size-weighted sample of keys gives the quantiles that cut the key space into
 many ranges. Ranges that turn out overfull, because one key holds much of the
-data, are divided by a hash of the record's id. Neighbouring pieces then fill
-the shards in turn.
+data or because there is much of it, are divided by a hash of the record's id
+into pieces that one task can sort. Neighbouring pieces then fill the shards in
+turn.
 """
 
 from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terraroute.llm.common import materialise
 
 RANGES_PER_SHARD = 64
-MOST_RANGES = 1 << 14
-RANGE_BYTES = 256 << 20
+PIECE_BYTES = 256 << 20
 DRAWS_PER_RANGE = 32
 
 
@@ -98,14 +99,14 @@ def shard_records(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
     total, count = light.agg(F.sum("size"), F.count(F.lit(1))).first()
     if not count:
         return docs.select(*kept, F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
-    ranges = min(MOST_RANGES, max(shards * RANGES_PER_SHARD, total // RANGE_BYTES))
+    ranges = shards * RANGES_PER_SHARD
     splitters = weighted_splitters(light, ranges, total)
     place = range_of(F.col("key"), splitters)
 
     held = {r["r"]: r for r in light.groupBy(place.alias("r")).agg(F.sum("size").alias("b"), F.count(F.lit(1)).alias("n"))
             .collect()}
-    limit = lambda r: max(r["b"] * ranges / total, r["n"] * ranges / count) / 2
-    parts = [max(1, math.ceil(limit(held[r]))) if r in held else 1 for r in range(len(splitters) + 1)]
+    need = lambda r: max(r["b"] * ranges / total / 2, r["n"] * ranges / count / 2, r["b"] / PIECE_BYTES)
+    parts = [max(1, math.ceil(need(held[r]))) if r in held else 1 for r in range(len(splitters) + 1)]
     first = [0]
     for p in parts:
         first.append(first[-1] + p)
@@ -117,8 +118,8 @@ def shard_records(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
     pieces = [(r, filled[k]["b"], filled[k]["n"]) if k in filled else (r, 0, 0)
               for r, p in enumerate(parts) for k in range(first[r], first[r] + p)]
     shard, slots = _fill(pieces, shards)
+    places = docs.sparkSession.createDataFrame(pd.DataFrame({"piece": range(len(pieces)), "shard": shard, "first": slots}),
+                                               "piece int, shard int, first long")
     inside = F.row_number().over(Window.partitionBy("piece").orderBy("key", "id")) - 1
-    return (rows.withColumn("piece", piece)
-            .select("row", F.get(F.lit(shard), F.col("piece")).alias("shard"),
-                    (F.get(F.lit(slots), F.col("piece")) + inside).cast("long").alias("slot"))
-            .select("row.*", "shard", "slot"))
+    return (rows.withColumn("piece", piece).withColumn("inside", inside).join(F.broadcast(places), "piece")
+            .select("row.*", "shard", (F.col("first") + F.col("inside")).alias("slot")))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -24,7 +25,7 @@ from terraroute.llm.common import materialise
 from terraroute.session import ensure_package_on_workers
 
 TRAINING_DOCUMENTS = 4_000  # of each label at most
-LEXICON = 2_000  # words with a weight of their own at most
+TRAINING_WINDOWS = 50_000  # of these documents at most
 MIN_SURROUNDINGS = 8
 WINDOW = 5  # tokens on either side in training
 _WORD = re.compile(r"\w+")
@@ -158,13 +159,12 @@ def _evidence(sample: DataFrame) -> dict[str, float]:
     if not total[0] or not total[1]:
         return {}
     odds = F.log((F.col("t") + 0.5) / (total[0] + 1.0)) - F.log((F.col("c") + 0.5) / (total[1] + 1.0))
-    top = (seen.where(F.col("t") + F.col("c") >= MIN_SURROUNDINGS).withColumn("odds", odds)
-           .where("odds > 1").orderBy(F.desc(F.col("odds") * F.sqrt("t")), "word").limit(LEXICON))
-    return {r["word"]: r["odds"] for r in top.collect()}
+    telling = seen.where(F.col("t") + F.col("c") >= MIN_SURROUNDINGS).withColumn("odds", odds).where("odds > 1")
+    return {r["word"]: r["odds"] for r in telling.select("word", "odds").collect()}
 
 
 def _windows(batches: Iterator[pd.DataFrame], evidence: dict[str, float]) -> Iterator[pd.DataFrame]:
-    """Evidence and token labels around each document's first tokens with evidence, and its middle."""
+    """Evidence and token labels around each document's tokens with evidence, and its middle, with a number to pick by."""
     size = 2 * WINDOW + 1
     for batch in batches:
         rows = []
@@ -173,12 +173,12 @@ def _windows(batches: Iterator[pd.DataFrame], evidence: dict[str, float]) -> Ite
             if not words:
                 continue
             x = [evidence.get(w, 0.0) for w in words]
-            centres = [k for k, v in enumerate(x) if v][:5] + [len(words) // 2]
-            for c in centres:
+            own = zlib.crc32(text.encode("utf-8", "replace"))
+            for c in [*(k for k, v in enumerate(x) if v), len(words) // 2]:
                 a = max(0, min(c - WINDOW, len(x) - size))
                 part = (x[a:a + size] + [0.0] * size)[:size]
-                rows.append((part, [float(bool(toxic) and v > 2) for v in part]))
-        yield pd.DataFrame(rows, columns=["x", "y"])
+                rows.append((part, [float(bool(toxic) and v > 2) for v in part], zlib.crc32(b"%d" % c, own)))
+        yield pd.DataFrame(rows, columns=["x", "y", "pick"])
 
 
 def _fit_chain(x: np.ndarray, y: np.ndarray, rounds: int = 150) -> np.ndarray:
@@ -214,7 +214,7 @@ def _calibrate(raw: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    label_col: str = "toxic", documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Fit the chain on at most ``documents`` labelled documents of each label.
+    """Fit the chain on at most ``documents`` labelled documents of each label and ``TRAINING_WINDOWS`` windows of them.
 
     The documents are picked by a hash of their id. Without documents of both
     labels the model has no evidence and scores every text alike, below 0.5.
@@ -230,7 +230,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     evidence = _evidence(sample)
     if not evidence:
         return ToxicityModel({}, (-5.0, 0.0), (0.0, 0.0, 0.0, 0.0), (-3.0, 0.0))
-    rows = sample.mapInPandas(lambda b: _windows(b, evidence), "x array<double>, y array<double>").toPandas()
+    windows = sample.mapInPandas(lambda b: _windows(b, evidence), "x array<double>, y array<double>, pick long")
+    rows = windows.orderBy("pick", "x").limit(TRAINING_WINDOWS).toPandas()
     x, y = (np.array(rows[c].tolist()) for c in ("x", "y"))
     w = _fit_chain(x, y)
     draft = ToxicityModel(evidence, (w[0], w[1]), tuple(w[2:]), (0.0, 1.0))

@@ -99,7 +99,9 @@ def score_urls(urls: DataFrame, model: DataFrame) -> DataFrame:
     """
     urls = materialise(urls.select("url").where("url IS NOT NULL").distinct()
                        .withColumn("number", F.monotonically_increasing_id()), "urls")
-    grams = _grams(urls, "number").select("number", "gram")
+    # The stored URLs may lie in one small file; their n-grams are many times larger.
+    spread = urls.repartition(int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions")), "number")
+    grams = _grams(spread, "number").select("number", "gram")
     common = F.broadcast(model.where("common").select("gram", "gain"))
     rare = model.where("NOT common").select("gram", "gain")
     gains = grams.join(common, "gram").unionByName(grams.join(common, "gram", "left_anti").join(rare, "gram"))

@@ -7,7 +7,9 @@ import io
 import os
 import random
 import re
+import tracemalloc
 import zlib
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,6 +131,31 @@ def test_contamination_matches_windows(spark, block_bytes):
         assert hit == {k for a, b in c["spans"] for k in range(a, b)}
 
 
+def test_long_items_in_pieces_lose_no_window(spark, monkeypatch):
+    monkeypatch.setattr(dec, "PIECE_WORDS", 7)
+    item = words(1, 100)
+    benchmark = spark.createDataFrame([("a", item), ("a", item), ("b", words(2, 13)), ("c", ""), (None, "x y")], "item_id string, text string")
+    pieces, blocks = dec.item_blocks(benchmark, block_bytes=200)
+    assert blocks > 3 and pieces.where("item = 'a'").count() == 13
+    text = item.split()
+    rows = [(k, " ".join(["q", *text[k:k + 13], "q"]), "s") for k in range(88)] + [(100, item, "s"), (101, None, "s")]
+    found = {r["doc_id"]: r["c"] for r in dec.find_contamination(docs(spark, rows), benchmark, into="c", block_bytes=200).collect()}
+    assert all(found[k]["spans"] == [[1, 14]] and found[k]["items"] == ["a"] for k in range(88))
+    assert found[100]["spans"] == [[0, 100]] and found[101]["n_words"] == 0
+    assert dec.find_contamination(docs(spark, rows).limit(0), benchmark, block_bytes=200).count() == 0
+    assert dec.find_contamination(docs(spark, rows), benchmark.limit(0)).where("contamination.n_hit > 0").count() == 0
+
+
+def test_an_automaton_stays_within_its_memory():
+    rng = random.Random(1)
+    text = [b"%d" % rng.randrange(5000) for _ in range(40_000)]
+    tracemalloc.start()
+    automaton = dec.ItemAutomaton([(str(k), text[k:k + 100]) for k in range(0, len(text), 100)])
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 300 * len(text) and automaton.find(text[150:170]) == ([[0, 20]], {"100"})
+
+
 def test_passages_are_cut_out_of_long_texts(spark):
     item, short = words(1, 40), "only three words"
     before, after = "é, " + words(2, 2000), words(3, 2000) + "."
@@ -171,6 +198,16 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     assert sharding.shard_records(odd(spark)).count() == 7 and sharding.shard_records(odd(spark).limit(0)).count() == 0
 
 
+def test_large_ranges_are_cut_into_pieces_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "PIECE_BYTES", 60)
+    table = docs(spark, [(k, words(k % 700, 9), "s") for k in range(1500)])
+    out = sharding.shard_records(table, shards=2)
+    stats = out.groupBy("shard").agg(F.sum(sharding.text_size()).alias("b"), F.max("slot").alias("m"), F.countDistinct("slot").alias("n")).collect()
+    assert sum(r["n"] for r in stats) == 1500 and all(r["m"] + 1 == r["n"] for r in stats)
+    assert max(r["b"] for r in stats) < 1.05 * min(r["b"] for r in stats)
+    assert out.select(*table.columns).exceptAll(table).isEmpty()
+
+
 def test_sizes_and_checksums_come_from_sharded_documents(spark, monkeypatch):
     folder, moved, shard_records = scratch_path(spark, "data"), [], sharding.shard_records
     docs(spark, [(1, "é", "s"), (2, None, "s")]).write.parquet(f"{folder}/documents.parquet")
@@ -348,3 +385,35 @@ def test_contexts_count_different_identifiers_and_lead_to_others(spark):
     found = personal_data.find_personal_data(docs(spark, rows).unionByName(copies, True)).where("id < 1000")
     spans = {r["id"]: r["s"] for r in found.select("id", personal_data.spans_text(F.col("spans")).alias("s")).collect()}
     assert spans[10] == "email:11:24" and spans[20] == "email:7:20" and spans[30] == "email:7:15" and spans[31] == ""
+
+
+def test_contexts_are_followed_as_far_as_they_lead(spark):
+    # Contacts are made up for the test. Each context introduces what the one before it does, and something new.
+    long = "x" * 200
+    names = ["mail:", "alias", "handle", "contact", long, "known-as"]
+    rows = [f"{names[0]} u{k}@mail.example" for k in range(160)]
+    for step, (one, other) in enumerate(pairwise(names)):
+        rows += [f"{name}{' ' * 100}s{step}n{k}" for name in (one, other) for k in range(80 >> step)]
+    rows += [f"{names[-1]} last1"]
+    found = personal_data.find_personal_data(docs(spark, [(k, t, "s") for k, t in enumerate(rows)])).orderBy("id").collect()
+    assert all(len(r["spans"]) == 1 for r in found)
+
+
+def test_fixed_forms_match_a_plain_search(spark):
+    rng = random.Random(7)
+    parts = ["a@b.c", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999", "+", "@", ".", " ", "7", "é", "x", "-", "\n"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(25))) for _ in range(400)] + ["", None, "9" * 5000, "word " * 20_000 + "a@b.c"]
+    forms = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def valid(kind, match):
+        digits = [int(d) for d in match if d in "0123456789"]
+        luhn = sum(d if k % 2 == 0 else d * 2 - 9 * (d > 4) for k, d in enumerate(reversed(digits))) % 10 == 0
+        return {"email": True, "ip": kind == "ip" and all(int(p) <= 255 for p in match.split(".")),
+                "card": 12 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15}[kind]
+
+    table = personal_data.identifiers(docs(spark, [(k, t, "s") for k, t in enumerate(texts)]))
+    for r in table.select("id", personal_data.spans_text(F.col("base")).alias("s")).collect():
+        spans = sorted((m.start(), n, f"{kind}:{m.start()}:{m.end()}") for n, (kind, form) in enumerate(forms.items())
+                       for m in re.finditer(form, texts[r["id"]] or "") if valid(kind, m[0]))
+        assert r["s"] == ",".join(s for *_, s in spans)
