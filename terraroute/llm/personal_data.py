@@ -29,7 +29,7 @@ _IP = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.|$)){4}$"
 _NUMBERED = r"(?:\G|(?<!\S))[^\s0-9@]*+[0-9@]\S*+"  # tokens with a digit or an @
 
 CONFIDENCE = 0.5
-LEAST_GAIN = 0.01  # of confidence that is worth another pass
+LEAST_GAIN = 0.05  # of confidence that is worth another pass
 LEAST_SUPPORT = 5  # different known identifiers that a pattern must introduce
 
 

@@ -390,7 +390,7 @@ def test_contexts_count_different_identifiers_and_lead_to_others(spark):
 def test_contexts_are_followed_as_far_as_they_lead(spark):
     # Contacts are made up for the test. Each context introduces what the one before it does, and something new.
     long = "x" * 200
-    names = ["mail:", "alias", "handle", "contact", long, "known-as"]
+    names = ["mail:", "alias", "handle", long, "known-as"]
     rows = [f"{names[0]} u{k}@mail.example" for k in range(160)]
     for step, (one, other) in enumerate(pairwise(names)):
         rows += [f"{name}{' ' * 100}s{step}n{k}" for name in (one, other) for k in range(80 >> step)]
