@@ -642,3 +642,10 @@ SELECT drone_id, day, count(*) AS legs, sum(b - a) AS flown_s,
        sum(greatest(0, b - greatest(a, until))) AS busy_s, sum(greatest(0, b - greatest(a, until))) / 86400 AS utilization
 FROM seen GROUP BY drone_id, day
 """
+
+# The newest end point of each drone's logged legs.
+TRACK_FLEET_POSITIONS = """
+SELECT drone_id, flight_id, leg_type, "timestamp" AS last_seen, end_lat AS lat, end_lon AS lon FROM delivery_logs
+WHERE end_lat IS NOT NULL AND NOT isnan(end_lat) AND end_lon IS NOT NULL AND NOT isnan(end_lon)
+QUALIFY row_number() OVER (PARTITION BY drone_id ORDER BY "timestamp" DESC NULLS LAST, leg_type DESC NULLS LAST, flight_id DESC NULLS LAST) = 1
+"""
