@@ -199,3 +199,15 @@ def test_short_legs_touch_only_near_tiles(spark):
         assert r["dist"] == pytest.approx(dijkstra(grid, grid > 0, (r["start_r"], r["start_c"]))[r["goal_r"], r["goal_c"]])
     # The raster has 60 tiles, which every search would reach without a goal.
     assert max(r["count"] for r in state.groupBy("bucket", "dir").count().collect()) <= 15
+
+
+def test_searches_keep_only_the_edges_of_tiles(spark):
+    cost = 1 + 9 * np.random.default_rng(2).random((40, 40))
+    asked = spark.createDataFrame([("g", 1, 5, 38, 30), ("g", 39, 2, 3, 36)],
+                                  "raster_id string, start_r int, start_c int, goal_r int, goal_c int")
+    state, costs = api._search(asked, surface(spark, cost, tile=32), bucket_size=2)
+    for r in costs.collect():
+        assert r["dist"] == pytest.approx(dijkstra(cost, cost > 0, (r["start_r"], r["start_c"]))[r["goal_r"], r["goal_c"]])
+    kept = state.collect()
+    assert len(kept) > 1
+    assert all(len(r["vals"]) <= r["n"] * 8 * 8 * 34 for r in kept)    # whole tiles take 8 * 34 * 34 a search
