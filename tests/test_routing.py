@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from terraroute.operators.routing import api
-from terraroute.operators.routing.kernels import DIAGONAL, MOVES
+from terraroute.operators.routing.kernels import DIAGONAL, MOVES, relax
 
 
 def surface(spark, grid, present=None, tile=2):
@@ -211,3 +211,25 @@ def test_searches_keep_only_the_edges_of_tiles(spark):
     kept = state.collect()
     assert len(kept) > 1
     assert all(len(r["vals"]) <= r["n"] * 8 * 8 * 34 for r in kept)    # whole tiles take 8 * 34 * 34 a search
+
+
+def test_a_wide_raster_is_one_tile(spark):
+    cost = 1 + 9 * np.random.default_rng(4).random((3, 700))
+    surf = surface(spark, cost, tile=1024)
+    asked = spark.createDataFrame([("g", 1, 5, 2, 690)], "raster_id string, start_r int, start_c int, goal_r int, goal_c int")
+    state, costs = api._search(asked, surf, bucket_size=2)
+    assert costs.first()["dist"] == pytest.approx(dijkstra(cost, cost > 0, (1, 5))[2, 690])
+    assert surf.tile == 700 and state.count() == 1
+
+
+@pytest.mark.parametrize("reverse", [False, True])
+def test_relaxing_takes_only_the_searches_named(reverse):
+    cost = 1 + 9 * np.random.default_rng(6).random((12, 12))
+    w, e = np.pad(cost, 1, constant_values=np.inf), np.pad(np.ones(cost.shape, bool), 1)
+    d = np.full((3, 14, 14), np.inf)
+    d[:, 4, 8] = 0.0
+    relax(d, w, e, reverse, np.array([0, 2]))
+    assert np.isfinite(d[1]).sum() == 1 and (d[0] == d[2]).all()
+    for cell in np.ndindex(cost.shape):
+        a, b = (cell, (3, 7)) if reverse else ((3, 7), cell)
+        assert d[0][1:-1, 1:-1][cell] == pytest.approx(dijkstra(cost, cost > 0, a)[b])
