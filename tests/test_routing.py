@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from terraroute.operators.routing import api
+from terraroute.operators.routing import api, kernels
 from terraroute.operators.routing.kernels import DIAGONAL, MOVES, relax
 
 
@@ -233,3 +233,15 @@ def test_relaxing_takes_only_the_searches_named(reverse):
     for cell in np.ndindex(cost.shape):
         a, b = (cell, (3, 7)) if reverse else ((3, 7), cell)
         assert d[0][1:-1, 1:-1][cell] == pytest.approx(dijkstra(cost, cost > 0, a)[b])
+
+
+def test_links_and_moves_are_packed_small():
+    links = np.full((2, 64, 64), 3, dtype=np.int8)
+    links[1, :32] = -1
+    packed = kernels.pack_links(links)
+    assert (kernels.unpack_links(packed, 64) == links).all()
+    assert max(map(len, packed)) < 64 * 64 / 8
+    moves = np.repeat(np.array([4, 7, 0], dtype=np.uint8), [300, 200, 1])
+    assert kernels.unpack_moves(kernels.pack_moves(moves)) == moves.tobytes()
+    assert len(kernels.pack_moves(moves)) < len(moves) / 8
+    assert kernels.unpack_moves(kernels.pack_moves(moves[:0])) == b""
